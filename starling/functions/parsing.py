@@ -22,9 +22,13 @@ def trim_low(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), f"^{LOW_CHARS}+|{LOW_CHARS}+$", "")
 
 
+# White space removed around money text: space, tab, line feed, vertical tab, form feed, carriage return.
+SPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def trim_space(c: str | Column) -> Column:
     """Strip leading and trailing white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(_col(c), "^\\s+|\\s+$", "")
+    return F.trim(_col(c), F.lit(SPACE_CHARS))
 
 
 def valid_rating(movie_id: str | Column = "movie_id", rating: str | Column = "rating") -> Column:
@@ -41,6 +45,26 @@ def is_missing_reading(value: str | Column = "value", marker: int = -9999) -> Co
 
 # Decimal number: optional sign, digits with an optional point (or a leading point), optional exponent.
 _NUMBER = "^([+-]?)([0-9]*)(?:\\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
+# The same without an exponent and with at most {scale} decimals once trailing zeros are ignored.
+_PLAIN = "^[+-]?(?=\\.?[0-9])[0-9]*(?:\\.[0-9]{{0,{scale}}}0*)?$"
+
+
+def _exponent_amount(text: Column, precision: int, scale: int) -> Column:
+    """Exact value of exponent-notation text, or null when it has more than ``scale`` decimals.
+
+    The decimals are counted from the digits rather than after a cast, because a cast rounds
+    silently: the value has ``len(fraction) - exponent - trailing_zeros(all digits)`` decimals.
+    """
+    int_digits = F.regexp_extract(text, _NUMBER, 2)
+    frac_digits = F.regexp_extract(text, _NUMBER, 3)
+    exp_text = F.regexp_extract(text, _NUMBER, 4)
+    digits = F.concat(int_digits, frac_digits)
+    significant = F.regexp_replace(digits, "0+$", "")
+    trailing_zeros = F.length(digits) - F.length(significant)
+    exponent = exp_text.try_cast("int")
+    decimals = F.when(significant == "", F.lit(0)).otherwise(F.length(frac_digits) - exponent - trailing_zeros)
+    ok = text.rlike(_NUMBER) & (F.length(digits) > 0) & exponent.isNotNull() & (decimals <= scale)
+    return F.when(ok, text.try_cast(f"decimal({precision},{scale})"))
 
 
 def exact_amount(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
@@ -51,22 +75,13 @@ def exact_amount(c: str | Column, precision: int = 18, scale: int = 2) -> Column
     fits the integer digits of the type (fewer than 17 for ``decimal(18,2)``). ``68.800`` and
     ``82.3`` are valid; ``12.345``, ``N/A``, ``USD 1.00`` and ``15.77,`` are not.
 
-    The decimals are counted from the digits themselves rather than after a cast, because a cast
-    rounds silently: the value has ``len(fraction) - exponent - trailing_zeros(all digits)``
-    decimals.
+    Plain text is settled by one pattern match and a cast; only text with an exponent takes the
+    slower digit-counting path. The expression stays small because Catalyst copies it into every
+    filter that tests the parsed value.
     """
     text = trim_space(c)
-    int_digits = F.regexp_extract(text, _NUMBER, 2)
-    frac_digits = F.regexp_extract(text, _NUMBER, 3)
-    exp_text = F.regexp_extract(text, _NUMBER, 4)
-    digits = F.concat(int_digits, frac_digits)
-    trailing_zeros = F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
-    significant = F.regexp_replace(digits, "0+$", "")
-    decimals = F.when(significant == "", F.lit(0)).otherwise(F.length(frac_digits) - exponent - trailing_zeros)
-    well_formed = text.rlike(_NUMBER) & (F.length(digits) > 0) & exponent.isNotNull()
-    ok = well_formed & (decimals <= scale)
-    return F.when(ok, text.try_cast(f"decimal({precision},{scale})"))
+    return (F.when(text.rlike(_PLAIN.format(scale=scale)), text.try_cast(f"decimal({precision},{scale})"))
+            .when(text.rlike("[eE]"), _exponent_amount(text, precision, scale)))
 
 
 def amount_reason(raw: str | Column, parsed: str | Column) -> Column:
