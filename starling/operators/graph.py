@@ -18,6 +18,7 @@ Searches from several sources run together, keyed by ``(source, node_id)``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,26 +69,31 @@ class EdgeIndex:
     hubs: DataFrame
 
 
-def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK) -> EdgeIndex:
-    """Checkpoint the edge table keyed by ``(src, salt)``.
+def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
+               buckets: int | None = None) -> EdgeIndex:
+    """Store the edge table bucketed by ``(src, salt)`` for repeated frontier expansion.
 
     A vertex with more than ``edges_per_task`` out-edges has them dealt into
-    ``ceil(out_degree / edges_per_task)`` buckets by a hash of the destination, so expanding a hub
-    is shared by several tasks instead of landing in one.
+    ``ceil(out_degree / edges_per_task)`` salts by a hash of the destination, so expanding a hub
+    is shared by several tasks instead of landing in one. The table is written once, bucketed and
+    sorted on ``(src, salt)`` under the checkpoint folder: every level then shuffles only the
+    frontier to the edges' buckets, never the edges themselves.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
+    folder = checkpoint_dir(spark).rstrip("/")
     hubs = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
             .filter(F.col("_out") > edges_per_task)
             .select("src", F.ceil(F.col("_out") / F.lit(edges_per_task)).cast("int").alias("buckets"))
             .checkpoint())
-    salted = (edges.join(hubs, "src", "left")
+    salted = (edges.join(F.broadcast(hubs), "src", "left")
               .select("src",
                       F.pmod(F.xxhash64("dst"), F.coalesce(F.col("buckets"), F.lit(1))).cast("int").alias("salt"),
-                      "dst")
-              .repartition("src", "salt")
-              .checkpoint())
-    return EdgeIndex(salted, hubs)
+                      "dst"))
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"starling_edges_{uuid.uuid4().hex}"
+    (salted.write.bucketBy(n, "src", "salt").sortBy("src", "salt")
+     .option("path", f"{folder}/{name}").saveAsTable(name))
+    return EdgeIndex(spark.table(name), hubs)
 
 
 def expand(frontier: DataFrame, index: EdgeIndex) -> DataFrame:
@@ -109,7 +115,6 @@ class Search:
     """Result of a breadth-first search: one checkpointed DataFrame of ``source, node_id`` per level."""
 
     levels: list[DataFrame]
-    sizes: list[int]
 
     def distances(self) -> DataFrame:
         """``source, node_id, distance`` for every vertex reached."""
@@ -121,38 +126,41 @@ class Search:
 
 
 def breadth_first(index: EdgeIndex, sources: list[int], max_depth: int = 10,
-                  targets: DataFrame | None = None) -> Search:
+                  targets: list[tuple[int, int]] | None = None) -> Search:
     """Search from every source at once, at most ``max_depth`` levels.
 
-    With ``targets`` (``source, target`` rows), a source stops expanding once all its targets are
-    reached. The search also stops when no source has a frontier left.
+    With ``targets`` (``(source, target)`` pairs), a source stops expanding once all its targets
+    are reached, and the search ends when every pair is settled. The pairs are a parameter list,
+    so the driver tracks them; per level it receives only the pairs found at that level.
+    It also stops when no source has a frontier left.
     """
     spark = index.edges.sparkSession
     frontier = _seed(spark, sources).checkpoint()
-    levels, sizes = [frontier], [len(dict.fromkeys(sources))]
-    pending = targets
-    if pending is not None:
-        pending = pending.join(frontier.withColumnRenamed("node_id", "target"), ["source", "target"], "left_anti")
+    levels = [frontier]
+    pending = None
+    if targets is not None:
+        pending = {(int(s), int(t)) for s, t in targets if int(s) != int(t)}
+        if not pending:
+            return Search(levels)
     for depth in range(1, max_depth + 1):
         if pending is not None:
-            active = pending.select("source").distinct()
-            frontier = frontier.join(active, "source", "left_semi")
+            frontier = frontier.filter(F.col("source").isin(sorted({s for s, _ in pending})))
         reached = expand(frontier, index).select("source", F.col("dst").alias("node_id")).distinct()
-        for earlier in levels:
-            reached = reached.join(earlier, ["source", "node_id"], "left_anti")
-        new = reached.checkpoint()
-        size = new.count()
-        if size == 0:
+        seen = levels[0]
+        for earlier in levels[1:]:
+            seen = seen.union(earlier)
+        new = reached.join(seen, ["source", "node_id"], "left_anti").checkpoint()
+        if new.isEmpty():
             break
         levels.append(new)
-        sizes.append(size)
         frontier = new
         if pending is not None:
-            pending = pending.join(new.withColumnRenamed("node_id", "target"), ["source", "target"], "left_anti")
-            pending = pending.checkpoint()
-            if pending.isEmpty():
+            wanted = spark.createDataFrame(sorted(pending), "source bigint, node_id bigint")
+            found = new.join(F.broadcast(wanted), ["source", "node_id"], "left_semi").collect()
+            pending -= {(r["source"], r["node_id"]) for r in found}
+            if not pending:
                 break
-    return Search(levels, sizes)
+    return Search(levels)
 
 
 def separation_distances(edges: DataFrame, source: int = 5306, max_depth: int = 10,
@@ -205,7 +213,8 @@ def separation_batch(edges: DataFrame, pairs: list[tuple[int, int]], max_depth:
     spark = edges.sparkSession
     distinct_pairs = list(dict.fromkeys((int(s), int(t)) for s, t in pairs))
     pair_df = spark.createDataFrame(distinct_pairs, "source bigint, target bigint")
-    search = breadth_first(index or edge_index(edges), [s for s, _ in distinct_pairs], max_depth, targets=pair_df)
+    search = breadth_first(index or edge_index(edges), [s for s, _ in distinct_pairs], max_depth,
+                           targets=distinct_pairs)
     return _hits(search, pair_df, edges)
 
 
@@ -239,7 +248,7 @@ def separation_report(edges: DataFrame, source: int = 5306, target: int = 14, ma
     """
     spark = edges.sparkSession
     pair_df = spark.createDataFrame([(int(source), int(target))], "source bigint, target bigint")
-    search = breadth_first(index or edge_index(edges), [source], max_depth, targets=pair_df)
+    search = breadth_first(index or edge_index(edges), [source], max_depth, targets=[(source, target)])
     rounds = level_sizes(search, edges).select(
         (F.col("depth") + 1).cast("int").alias("pos"),
         F.format_string("Level %d: %d characters reached, %d edges leave them",
