@@ -17,7 +17,8 @@ def build_session(app_name: str = "starling", master: str | None = None, shuffle
 
     AQE is on so that shuffle partitions are coalesced, skewed join partitions are split and
     joins whose runtime input is small become broadcast joins. The session time zone is UTC
-    because every timestamp column is UTC.
+    because every timestamp column is UTC. Streaming state lives in RocksDB, which keeps large
+    state on local disk instead of executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +29,8 @@ def build_session(app_name: str = "starling", master: str | None = None, shuffle
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
