@@ -5,13 +5,14 @@ edge ``node_id -> element``; repeats and self-loops are kept and no reverse edge
 
 Breadth-first search runs as a driver loop over DataFrames, one level per iteration:
 
-* the edge table is built once, hub vertices' edges are dealt into buckets (see
-  :func:`edge_index`) and the table is checkpointed, partitioned by ``(src, salt)``;
+* the edge table is built once, hub vertices' edges are dealt into salts (see
+  :func:`edge_index`) and the table is stored bucketed by ``(src, salt)``;
 * each level joins only the frontier (the vertices first reached at the previous level) to the
   edges, keeps the vertices not seen before (an anti-join against the earlier levels), and is
-  checkpointed to a reliable checkpoint so the plan never grows and lost executors recompute only
-  one level;
-* the driver receives one count per level and nothing else.
+  written once to the checkpoint folder, so the plan never grows and a lost executor costs at
+  most one level;
+* the driver receives one count per level (and, when searching for targets, the targets found
+  at that level) and nothing else.
 
 Searches from several sources run together, keyed by ``(source, node_id)``.
 """
@@ -21,12 +22,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.cleaning import character_names
 from starling.operators.summaries import node_degrees
 from starling.session import checkpoint_dir
+from starling.sources import sinks
 
 DEFAULT_EDGES_PER_TASK = 50_000
 
@@ -83,8 +85,8 @@ def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
     folder = checkpoint_dir(spark).rstrip("/")
     hubs = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
             .filter(F.col("_out") > edges_per_task)
-            .select("src", F.ceil(F.col("_out") / F.lit(edges_per_task)).cast("int").alias("buckets"))
-            .checkpoint())
+            .select("src", F.ceil(F.col("_out") / F.lit(edges_per_task)).cast("int").alias("buckets")))
+    hubs = sinks.materialize(hubs, "hubs")
     salted = (edges.join(F.broadcast(hubs), "src", "left")
               .select("src",
                       F.pmod(F.xxhash64("dst"), F.coalesce(F.col("buckets"), F.lit(1))).cast("int").alias("salt"),
@@ -112,7 +114,7 @@ def _seed(spark: SparkSession, sources: list[int]) -> DataFrame:
 
 @dataclass
 class Search:
-    """Result of a breadth-first search: one checkpointed DataFrame of ``source, node_id`` per level."""
+    """Result of a breadth-first search: one stored DataFrame of ``source, node_id`` per level."""
 
     levels: list[DataFrame]
 
@@ -135,7 +137,7 @@ def breadth_first(index: EdgeIndex, sources: list[int], max_depth: int = 10,
     It also stops when no source has a frontier left.
     """
     spark = index.edges.sparkSession
-    frontier = _seed(spark, sources).checkpoint()
+    frontier = sinks.materialize(_seed(spark, sources), "level")
     levels = [frontier]
     pending = None
     if targets is not None:
@@ -149,17 +151,25 @@ def breadth_first(index: EdgeIndex, sources: list[int], max_depth: int = 10,
         seen = levels[0]
         for earlier in levels[1:]:
             seen = seen.union(earlier)
-        new = reached.join(seen, ["source", "node_id"], "left_anti").checkpoint()
-        if new.isEmpty():
+        # the level's size, and the targets it reached, are observed while it is written
+        observed = Observation(f"level-{depth}")
+        metrics = [F.count(F.lit(1)).alias("n")]
+        if pending is not None:
+            is_wanted = F.struct("source", "node_id").isin(
+                [F.struct(F.lit(s).cast("bigint").alias("source"), F.lit(t).cast("bigint").alias("node_id"))
+                 for s, t in sorted(pending)])
+            metrics.append(F.collect_set(F.when(is_wanted, F.struct("source", "node_id"))).alias("found"))
+        new = sinks.materialize(reached.join(seen, ["source", "node_id"], "left_anti")
+                                .observe(observed, *metrics), "level")
+        summary = observed.get
+        if summary["n"] == 0:
             break
+        if pending is not None:
+            pending -= {(r["source"], r["node_id"]) for r in summary["found"]}
         levels.append(new)
         frontier = new
-        if pending is not None:
-            wanted = spark.createDataFrame(sorted(pending), "source bigint, node_id bigint")
-            found = new.join(F.broadcast(wanted), ["source", "node_id"], "left_semi").collect()
-            pending -= {(r["source"], r["node_id"]) for r in found}
-            if not pending:
-                break
+        if pending is not None and not pending:
+            break
     return Search(levels)
 
 
@@ -274,18 +284,16 @@ def approx_reach(edges: DataFrame, nodes: DataFrame, k: int = 2, lg_config_k: in
     ``lg_config_k = 12`` the relative standard error is about 1.6%; small sets are counted exactly.
     Repeated edges and self-loops do not change reach, so edges are deduplicated first.
     """
-    checkpoint_dir(edges.sparkSession)
-    simple = edges.select("src", "dst").distinct().checkpoint()
+    simple = sinks.materialize(edges.select("src", "dst").distinct(), "simple_edges")
     vertices = simple.select(F.col("src").alias("v")).union(simple.select(F.col("dst").alias("v"))).union(
         nodes.select(F.col("node_id").alias("v"))).distinct()
-    own = vertices.groupBy("v").agg(F.hll_sketch_agg("v", lg_config_k).alias("sketch")).checkpoint()
+    own = sinks.materialize(vertices.groupBy("v").agg(F.hll_sketch_agg("v", lg_config_k).alias("sketch")), "sketches")
     current = own
     for _ in range(k):
         pulled = (simple.join(current, simple["dst"] == current["v"])
                   .select(F.col("src").alias("v"), "sketch"))
-        current = (own.unionByName(pulled)
-                   .groupBy("v").agg(F.hll_union_agg("sketch").alias("sketch"))
-                   .checkpoint())
+        current = sinks.materialize(own.unionByName(pulled)
+                                    .groupBy("v").agg(F.hll_union_agg("sketch").alias("sketch")), "sketches")
     wanted = nodes.select(F.col("node_id").alias("v")).distinct()
     return (current.join(wanted, "v", "left_semi")
             .select(F.col("v").alias("node_id"),

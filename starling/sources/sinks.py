@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +64,18 @@ def write_report(lines: DataFrame, table_path: str, text_path: str) -> DataFrame
     stored = write_table(lines.select(F.col("pos").cast("int"), "line"), table_path)
     stored.orderBy("pos").select("line").write.mode("errorifexists").text(text_path)
     return stored
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and return a reader of it.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df`` in a single job (a
+    checkpoint of an uncached plan computes it twice: once to count, once to write), and the
+    files live in the shared folder, so losing an executor loses nothing.
+    """
+    from starling.session import checkpoint_dir
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/starling-tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
