@@ -30,6 +30,8 @@ def test_amount_reason(spark):
 
 
 def test_catalog_lines_decode_and_split(spark):
+    # Made-up catalog lines for this test, including deliberately broken ones (invalid UTF-8,
+    # missing ids or titles, a header line).
     raw = [b"10|Alpha (1995)|x", b'20|"Beta" Two|x', b"30|Caf\xe9 Nights|x", b"40|", b"", b"  ",
            b"movie id|title", b"x12|T", b"55", b" 7|lead space", b"8| spaced |", b"9|ok\xe9\x80"]
     got = sorted(tuple(r) for r in catalog_entries(lines_df(spark, raw)).collect())

@@ -31,6 +31,7 @@ def test_orders_strict_and_lenient(spark, scratch):
         "customer_id", "item_id", F.col("amount").cast("string").alias("amount")))
     assert sorted(rows(spend)) == [(2, Decimal("10.75")), (7, Decimal("10.75")), (9, Decimal("16777217.00")),
                                    (1234, Decimal("99.99"))]
+    # Made-up order rows: one short row and one with a non-numeric customer id.
     bad = write_lines(scratch, "bad.csv", body + b"8,106\nx,107,1.00\n")
     with pytest.raises(Exception, match="malformed order line"):
         text.read_orders(spark, bad).collect()
