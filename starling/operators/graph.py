@@ -86,8 +86,9 @@ def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
     hubs = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
             .filter(F.col("_out") > edges_per_task)
             .select("src", F.ceil(F.col("_out") / F.lit(edges_per_task)).cast("int").alias("buckets")))
+    # Stored first, so the join below sees its real size and is broadcast only when that is small.
     hubs = sinks.materialize(hubs, "hubs")
-    salted = (edges.join(F.broadcast(hubs), "src", "left")
+    salted = (edges.join(hubs, "src", "left")
               .select("src",
                       F.pmod(F.xxhash64("dst"), F.coalesce(F.col("buckets"), F.lit(1))).cast("int").alias("salt"),
                       "dst"))
