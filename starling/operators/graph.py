@@ -8,9 +8,10 @@ Breadth-first search runs as a driver loop over DataFrames, one level per iterat
 * the edge table is built once, hub vertices' edges are dealt into salts (see
   :func:`edge_index`) and the table is stored bucketed by ``(src, salt)``;
 * each level joins only the frontier (the vertices first reached at the previous level) to the
-  edges, keeps the vertices not seen before (an anti-join against the earlier levels), and is
-  written once to the checkpoint folder, so the plan never grows and a lost executor costs at
-  most one level;
+  edges, keeps the vertices not seen before (an anti-join against the visited table, which is
+  bucketed on ``(source, node_id)`` so that only the new candidates are shuffled), and is appended
+  once to that table in the checkpoint folder, so the plan never grows and a lost executor costs
+  at most one level;
 * the driver receives one count per level (and, when searching for targets, the targets found
   at that level) and nothing else.
 
@@ -115,17 +116,51 @@ def _seed(spark: SparkSession, sources: list[int]) -> DataFrame:
 
 @dataclass
 class Search:
-    """Result of a breadth-first search: one stored DataFrame of ``source, node_id`` per level."""
+    """Result of a breadth-first search.
 
-    levels: list[DataFrame]
+    ``visited`` holds ``source, node_id, depth`` for every vertex reached, as one stored table
+    partitioned by ``depth`` and bucketed on ``(source, node_id)``; ``depth_count`` is the number
+    of non-empty levels.
+    """
+
+    visited: DataFrame
+    depth_count: int
+
+    @property
+    def levels(self) -> list[DataFrame]:
+        """``source, node_id`` of each level, in depth order."""
+        return [self.visited.filter(F.col("depth") == d).select("source", "node_id")
+                for d in range(self.depth_count)]
 
     def distances(self) -> DataFrame:
         """``source, node_id, distance`` for every vertex reached."""
-        parts = [lvl.withColumn("distance", F.lit(d).cast("int")) for d, lvl in enumerate(self.levels)]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.visited.select("source", "node_id", F.col("depth").cast("int").alias("distance"))
+
+
+class _VisitedTable:
+    """The search's visited vertices, appended one level at a time to a table partitioned by depth
+    and bucketed on ``(source, node_id)`` under the checkpoint folder.
+
+    A level is checked against every earlier one by an anti-join; the bucketed table feeds that
+    join bucket by bucket, so only the level's candidates are shuffled, never the visited vertices.
+    Reading one level back prunes to its depth partition.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.name = f"starling_visited_{uuid.uuid4().hex}"
+        self.path = f"{checkpoint_dir(spark).rstrip('/')}/{self.name}"
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def append(self, level: DataFrame, depth: int) -> None:
+        (level.select("source", "node_id", F.lit(depth).cast("int").alias("depth"))
+         .write.mode("append").partitionBy("depth")
+         .bucketBy(self.buckets, "source", "node_id").sortBy("source", "node_id")
+         .option("path", self.path).saveAsTable(self.name))
+        self.spark.catalog.refreshTable(self.name)
+
+    def table(self) -> DataFrame:
+        return self.spark.table(self.name)
 
 
 def breadth_first(index: EdgeIndex, sources: list[int], max_depth: int = 10,
@@ -138,20 +173,20 @@ def breadth_first(index: EdgeIndex, sources: list[int], max_depth: int = 10,
     It also stops when no source has a frontier left.
     """
     spark = index.edges.sparkSession
-    frontier = sinks.materialize(_seed(spark, sources), "level")
-    levels = [frontier]
+    visited = _VisitedTable(spark)
+    visited.append(_seed(spark, sources), 0)
+    depth_count = 1
     pending = None
     if targets is not None:
         pending = {(int(s), int(t)) for s, t in targets if int(s) != int(t)}
         if not pending:
-            return Search(levels)
+            return Search(visited.table(), depth_count)
     for depth in range(1, max_depth + 1):
+        seen = visited.table()
+        frontier = seen.filter(F.col("depth") == depth - 1).select("source", "node_id")
         if pending is not None:
             frontier = frontier.filter(F.col("source").isin(sorted({s for s, _ in pending})))
         reached = expand(frontier, index).select("source", F.col("dst").alias("node_id")).distinct()
-        seen = levels[0]
-        for earlier in levels[1:]:
-            seen = seen.union(earlier)
         # the level's size, and the targets it reached, are observed while it is written
         observed = Observation(f"level-{depth}")
         metrics = [F.count(F.lit(1)).alias("n")]
@@ -160,18 +195,18 @@ def breadth_first(index: EdgeIndex, sources: list[int], max_depth: int = 10,
                 [F.struct(F.lit(s).cast("bigint").alias("source"), F.lit(t).cast("bigint").alias("node_id"))
                  for s, t in sorted(pending)])
             metrics.append(F.collect_set(F.when(is_wanted, F.struct("source", "node_id"))).alias("found"))
-        new = sinks.materialize(reached.join(seen, ["source", "node_id"], "left_anti")
-                                .observe(observed, *metrics), "level")
+        new = (reached.join(seen.select("source", "node_id"), ["source", "node_id"], "left_anti")
+               .observe(observed, *metrics))
+        visited.append(new, depth)
         summary = observed.get
         if summary["n"] == 0:
             break
+        depth_count += 1
         if pending is not None:
             pending -= {(r["source"], r["node_id"]) for r in summary["found"]}
-        levels.append(new)
-        frontier = new
-        if pending is not None and not pending:
-            break
-    return Search(levels)
+            if not pending:
+                break
+    return Search(visited.table(), depth_count)
 
 
 def separation_distances(edges: DataFrame, source: int = 5306, max_depth: int = 10,
