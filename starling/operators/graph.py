@@ -78,8 +78,8 @@ def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
 
     A vertex with more than ``edges_per_task`` out-edges has them dealt into
     ``ceil(out_degree / edges_per_task)`` salts by a hash of the destination, so expanding a hub
-    is shared by several tasks instead of landing in one. The table is written once, bucketed and
-    sorted on ``(src, salt)`` under the checkpoint folder: every level then shuffles only the
+    is shared by several tasks instead of landing in one. The table is written once, bucketed on
+    ``(src, salt)`` under the checkpoint folder: every level then shuffles only the
     frontier to the edges' buckets, never the edges themselves.
     """
     spark = edges.sparkSession
@@ -95,7 +95,9 @@ def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
                       "dst"))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"starling_edges_{uuid.uuid4().hex}"
-    (salted.write.bucketBy(n, "src", "salt").sortBy("src", "salt")
+    # Hash-partitioning on the bucket columns first gives each write task exactly one bucket, so
+    # the table has one file per bucket instead of one per task and bucket.
+    (salted.repartition(n, "src", "salt").write.bucketBy(n, "src", "salt")
      .option("path", f"{folder}/{name}").saveAsTable(name))
     return EdgeIndex(spark.table(name), hubs)
 
@@ -155,7 +157,7 @@ class _VisitedTable:
     def append(self, level: DataFrame, depth: int) -> None:
         (level.select("source", "node_id", F.lit(depth).cast("int").alias("depth"))
          .write.mode("append").partitionBy("depth")
-         .bucketBy(self.buckets, "source", "node_id").sortBy("source", "node_id")
+         .bucketBy(self.buckets, "source", "node_id")
          .option("path", self.path).saveAsTable(self.name))
         self.spark.catalog.refreshTable(self.name)
 
