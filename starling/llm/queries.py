@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, exact_dedup, language_id, license_scan, near_dedup, sharding
+from starling.llm import decontamination, exact_dedup, language_id, license_scan, near_dedup, segmentation, sharding, subwords, token_counts
 from starling.llm.tables import documents
 from starling.sources.tables import read_table
 
@@ -57,3 +57,16 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("row.doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
                         F.array_join("phrase_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens under the default subword model."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    return token_counts.count_tokens(docs, subwords.default_model_path(), ["doc_id"]).select("row.doc_id", "n_tokens")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's subword ids under the default model, with the next best segmentations."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    return segmentation.encode(docs, subwords.default_model_path(), ["doc_id"]).select(
+        "row.doc_id", "ids", "score", "alternatives", "round_trip")
