@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, exact_dedup, language_id, license_scan, near_dedup, segmentation, sharding, subwords, token_counts
+from starling.llm import (
+    decontamination, exact_dedup, language_id, language_model, license_scan, near_dedup, segmentation, sharding,
+    subwords, token_counts)
 from starling.llm.tables import documents
 from starling.sources.tables import read_table
 
@@ -70,3 +72,15 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir, "doc_id", "text")
     return segmentation.encode(docs, subwords.default_model_path(), ["doc_id"]).select(
         "row.doc_id", "ids", "score", "alternatives", "round_trip")
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of four fifths of all documents."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    training = docs.filter(~held_out)
+    words = language_model.count_words(training)
+    scored = language_model.score(docs, words, language_model.train(training, words), ["doc_id"])
+    return scored.select("row.doc_id", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -46,15 +46,25 @@ def annotate(docs: DataFrame, text_col: str, carry: Sequence[str], fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch):
+            for part in _parts(batch, 1):
                 yield pa.RecordBatch.from_arrays([part.column(0), *compute(part.column(1))], schema.names)
 
     return source.mapInArrow(run, schema)
 
 
-def _parts(batch: pa.RecordBatch, text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def summarise(docs: DataFrame, text_col: str, fields: str, compute: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
+    """Rows that ``compute`` makes of a few megabytes of texts at a time, to be added up further."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch, 0, 32 << 20):
+                yield compute(part.column(0))
+
+    return docs.select(text_col).mapInArrow(run, fields)
+
+
+def _parts(batch: pa.RecordBatch, text_column: int, text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``text_bytes`` of text each, to bound what a step holds."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
