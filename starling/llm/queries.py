@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.llm import (
     decontamination, exact_dedup, language_id, language_model, license_scan, near_dedup, segmentation, sharding,
-    subwords, token_counts)
+    substring_dedup, subwords, token_counts)
 from starling.llm.tables import documents
 from starling.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("row.doc_id", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    return substring_dedup.find_repeated_passages(documents(spark, tables_dir, "doc_id", "text"))
