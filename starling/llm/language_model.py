@@ -90,7 +90,7 @@ def count_words(texts: DataFrame, text_col: str = "text") -> Words:
                     .groupBy("word").agg(F.min("tail").alias("tail"), F.sum("n").alias("n")), "word-counts")
     shared = F.pmod("tail", F.lit(SHARED_CLASSES)).cast("int").alias("shared")
     by_class = counts.groupBy(shared).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    held = counts.filter(F.col("n") >= _least_held(counts)).orderBy(F.desc("n"), "word").toArrow()
     words, tails, n = (held.column(c).to_numpy() for c in ("word", "tail", "n"))
     own = CLASSES - SHARED_CLASSES - 1
     tokens, distinct = np.zeros(SHARED_CLASSES, dtype=np.int64), np.zeros(SHARED_CLASSES, dtype=np.int64)
@@ -106,6 +106,17 @@ def count_words(texts: DataFrame, text_col: str = "text") -> Words:
     return Words(counts, n_texts, *totals, words.view(np.uint64)[order], n[order], classes[order], tokens, distinct)
 
 
+def _least_held(counts: DataFrame) -> int:
+    """The least count that no more than ``HELD_WORDS`` words reach."""
+    words, least = 0, 1 << 62
+    for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).collect():
+        words += row["words"]
+        if words > HELD_WORDS:
+            break
+        least = row["n"]
+    return least
+
+
 def _held(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of words among the held ones, and whether they are there."""
     if not len(words.held):
