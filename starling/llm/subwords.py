@@ -24,9 +24,7 @@ SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 #: Least score minus this is the score of a character that is in no piece.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_UNITS = 300_000
-
-Piece = tuple[int, float, int]  # length in characters, score, id
+REMEMBERED_UNITS = 500_000
 
 
 def default_model_path() -> str:
@@ -40,16 +38,20 @@ def read_model(path: str) -> bytes:
 
 
 class Remembered(dict):
-    """Results of ``solve`` by unit. It forgets everything when it is full."""
+    """Results of ``solve`` by unit. When half of ``most`` are new, older ones not used since go."""
 
     def __init__(self, solve: Callable[[str], object], most: int = REMEMBERED_UNITS):
         super().__init__()
-        self.solve, self.most = solve, most
+        self.solve, self.most, self.older = solve, most, {}
 
     def __missing__(self, unit: str) -> object:
-        if len(self) >= self.most:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        found = self[unit] = self.solve(unit)
+        found = self.older.get(unit)
+        if found is None:
+            found = self.solve(unit)
+        self[unit] = found
         return found
 
 
@@ -104,29 +106,32 @@ class Vocabulary:
         best completion will have, so splits are completed in order. Among equals the newest entry
         goes on first, and of those the longest piece.
         """
-        ending: list[list[Piece]] = [[] for _ in range(len(unit) + 1)]
+        ending: list[list[tuple[float, int, float, int]]] = [[] for _ in range(len(unit) + 1)]
         best = [0.0] + [float("-inf")] * len(unit)
-        for last, piece in self.automaton.iter(unit):
-            ending[last + 1].append(piece)
-            score = best[last + 1 - piece[0]] + piece[1]
+        for last, (length, own, i) in self.automaton.iter(unit):
+            start = last + 1 - length
+            score = best[start] + own
+            ending[last + 1].append((score, start, own, i))
             if score > best[last + 1]:
                 best[last + 1] = score
         if not ending[-1]:
             return [(self.unknown, self.spelled(unit))]
         agenda, order, found = [(-best[-1], 0, len(unit), 0.0, None)], 0, []
-        while agenda and len(found) < n:
-            total, _, at, score, later = heapq.heappop(agenda)
-            if not at:
-                ids = []
-                while later:
-                    start, i, later = later
-                    ids += [i] if i >= 0 else self.spelled(unit[start])
-                found.append((-total, ids))
+        push, pop = heapq.heappush, heapq.heappop
+        while agenda:
+            total, _, at, score, later = pop(agenda)
+            if at:
+                for reached, start, own, i in reversed(ending[at]):
+                    order -= 1
+                    push(agenda, (-(score + reached), order, start, score + own, (start, i, later)))
                 continue
-            for length, own, i in reversed(ending[at]):
-                order -= 1
-                heapq.heappush(agenda, (-(score + own + best[at - length]), order, at - length, score + own,
-                                        (at - length, i, later)))
+            ids = []
+            while later:
+                start, i, later = later
+                ids += [i] if i >= 0 else self.spelled(unit[start])
+            found.append((-total, ids))
+            if len(found) == n:
+                break
         return found
 
     def decode(self, ids: list[int]) -> str:
