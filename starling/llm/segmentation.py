@@ -26,9 +26,7 @@ def _units(vocabulary: subwords.Vocabulary, n: int) -> tuple[subwords.Remembered
     """For a unit its best ids packed as 32-bit integers, their number and text, its score and how
     much the second best split loses; and its ``n`` best splits, which few units need."""
     def solve(unit: str) -> tuple[bytes, int, float, float, bytes]:
-        found = vocabulary.n_best(unit, 2)
-        score, ids = found[0]
-        loss = score - found[1][0] if len(found) > 1 else float("inf")
+        ids, score, loss = vocabulary.best(unit)
         return array("i", ids).tobytes(), len(ids), score, loss, b"".join([vocabulary.text[i] for i in ids])
 
     if id(vocabulary) not in _STATE:

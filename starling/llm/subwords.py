@@ -98,6 +98,26 @@ class Vocabulary:
                 pieces[last + 1] = pieces[last + 1 - length] + (1 if i >= 0 else len(unit[last].encode()))
         return pieces[-1] or len(unit.encode())
 
+    def best(self, unit: str) -> tuple[list[int], float, float]:
+        """The best split, its score, and by how much the second best one is worse."""
+        least = float("-inf")
+        best, second, back = [0.0] + [least] * len(unit), [least] * (len(unit) + 1), [None] * (len(unit) + 1)
+        for last, (length, own, i) in self.automaton.iter(unit):
+            start, end = last + 1 - length, last + 1
+            score = best[start] + own
+            if score > best[end]:
+                second[end] = max(best[end], second[start] + own)
+                best[end], back[end] = score, (start, i)
+            elif score > second[end]:
+                second[end] = score
+        if back[-1] is None:
+            return self.spelled(unit), self.unknown, float("inf")
+        ids, at = [], len(unit)
+        while at:
+            at, i = back[at]
+            ids[:0] = [i] if i >= 0 else self.spelled(unit[at])
+        return ids, best[-1], best[-1] - second[-1]
+
     def n_best(self, unit: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best splits with their scores, best first.
 
