@@ -174,13 +174,16 @@ def _average(triples: DataFrame, vectors: Vectors, noise: np.ndarray, rate: floa
     """The mean of the models that ``PARTS`` tasks make of ``vectors``, each from its share of triples."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
-        if parts:  # at most CLASSES^3 / PARTS triples, however many texts there are
+        if parts:  # at most CLASSES^3 triples, however many texts there are
             codes, counts = (np.concatenate(x) for x in zip(*parts))
             fitted = _fit(vectors, codes, counts, noise, rate)
             flat = np.concatenate([x.ravel() for x in (fitted.before, fitted.target, fitted.bias)])
             yield pa.RecordBatch.from_pydict({"weight": [float(counts.sum())], "vectors": [flat.tobytes()]})
 
-    rows = triples.repartition(PARTS).mapInArrow(fit, "weight double, vectors binary").collect()
+    # Frequent triples are shared out among all parts, so that each part has the shape of the whole.
+    copies = F.when(F.col("n") >= 8 * PARTS, PARTS).otherwise(1)
+    dealt = triples.select("code", F.explode(F.array_repeat(F.col("n") / copies, copies)).alias("n"))
+    rows = dealt.repartition(PARTS).mapInArrow(fit, "weight double, vectors binary").collect()
     if not rows:
         return vectors
     mean = np.average([np.frombuffer(r["vectors"]) for r in rows], axis=0, weights=[r["weight"] for r in rows])
@@ -204,7 +207,7 @@ def _fit(start: Vectors, codes: np.ndarray, counts: np.ndarray, noise: np.ndarra
         return np.bincount(cells.ravel(), values.ravel(), CLASSES * DIMENSIONS).reshape(CLASSES, DIMENSIONS)
 
     for _ in range(max(LEAST_STEPS, math.ceil(EPOCHS * len(codes) / BATCH))):
-        drawn = codes[np.searchsorted(upto, rng.integers(0, upto[-1], BATCH), side="right")]
+        drawn = codes[np.minimum(np.searchsorted(upto, rng.random(BATCH) * upto[-1], side="right"), len(codes) - 1)]
         earlier, last, real = drawn // CLASSES**2, drawn // CLASSES % CLASSES, drawn % CLASSES
         false = rng.choice(CLASSES, NOISE, p=noise)
         context = before[0][last] + before[1][earlier]

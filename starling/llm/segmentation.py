@@ -54,16 +54,15 @@ def encode(docs: DataFrame, model_path: str, carry: list[str], text_col: str = "
     """
     model = docs.sparkSession.sparkContext.broadcast(subwords.read_model(model_path))
 
-    def alternatives(units: list[str], solved: list[tuple], deeper: subwords.Remembered) -> list[dict]:
+    def alternatives(units: list[str], counts: tuple[int, ...], losses: tuple[float, ...], total: float,
+                     deeper: subwords.Remembered) -> list[dict]:
         # The n best texts differ from the best one in units of the n - 1 least losses only.
-        losses = np.fromiter((s[3] for s in solved), dtype=np.float64, count=len(solved))
-        near = np.argsort(losses, kind="stable")[:n_best - 1]
-        near = sorted(near[np.isfinite(losses[near])].tolist())
+        near = np.argsort(np.array(losses), kind="stable")[:n_best - 1].tolist()
+        near = sorted(i for i in near if losses[i] < float("inf"))
         options = [deeper[units[i]] for i in near]
-        total = sum(s[2] for s in solved)
-        starts = np.cumsum([0, *(s[1] for s in solved)]) if near else []
+        starts = np.concatenate(([0], np.cumsum(counts)))
         return [{"score": total - loss, "changes": [
-                    {"start": int(starts[i]), "length": solved[i][1], "ids": options[k][pick][1]}
+                    {"start": int(starts[i]), "length": counts[i], "ids": options[k][pick][1]}
                     for k, (i, pick) in enumerate(zip(near, picks)) if pick]}
                 for loss, picks in _combined([[o[0][0] - score for score, _ in o] for o in options], n_best)[1:]]
 
@@ -73,12 +72,12 @@ def encode(docs: DataFrame, model_path: str, carry: list[str], text_col: str = "
         packed, ends, scores, others, same = [], [0], [], [], []
         for text in texts.to_pylist():
             units = vocabulary.split(text)
-            solved = [first[u] for u in units]
-            packed.append(b"".join([s[0] for s in solved]))
+            ids, counts, own, losses, spelled = zip(*map(first.__getitem__, units)) if units else [()] * 5
+            packed.append(b"".join(ids))
             ends.append(ends[-1] + len(packed[-1]) // 4)
-            scores.append(sum(s[2] for s in solved))
-            others.append(alternatives(units, solved, deeper) if n_best > 1 else [])
-            same.append(b"".join([s[4] for s in solved]).removeprefix(b" ") == (text or "").encode())
+            scores.append(sum(own))
+            others.append(alternatives(units, counts, losses, scores[-1], deeper) if units and n_best > 1 else [])
+            same.append(b"".join(spelled).removeprefix(b" ") == (text or "").encode())
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
         return [ids, pa.array(scores, pa.float64()), pa.array(others, _ALTERNATIVES), pa.array(same)]
 

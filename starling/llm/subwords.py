@@ -3,7 +3,8 @@
 The vocabulary comes from a SentencePiece model file; its pieces and scores are read as a unigram
 model, in which the best split of a text has the greatest sum of scores. Of equally good splits the
 one with the longer last piece wins, at every position, as in that library. Sums are exact here;
-the library adds 32-bit floats, so the two may differ where sums grow beyond their precision.
+the library adds 32-bit floats, so the two differ where scores of very unequal size meet (a file may
+give some pieces -1e9) or sums grow beyond their precision.
 
 No piece runs on over a word boundary, so a text is split into units (a word with the space before
 it) that are solved on their own. Each worker process remembers the units it has met, up to a fixed
