@@ -6,8 +6,9 @@ inside whole-stage code generation and runs where the data is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Characters at or below U+0020 (controls and space), the set a JVM String.trim() removes.
 LOW_CHARS = "[\\x00-\\x20]"
@@ -105,7 +106,7 @@ def catalog_fields(line: str | Column = "line") -> dict[str, Column]:
     text = decode_lenient(line)
     parts = F.split(text, "\\|", 3)
     field0 = F.get(parts, 0)
-    id_value = F.when(field0.rlike("^[0-9]+$"), field0.try_cast("bigint"))
+    id_value = F.when(field0.rlike(r"^[0-9]+\z"), field0.try_cast("bigint"))
     title = F.get(parts, 1)
     reason = F.when(id_value.isNull(), F.lit("bad_id")).when(title.isNull(), F.lit("no_title"))
     return {"movie_id": id_value, "title": title, "reason": reason}
@@ -129,3 +130,14 @@ def name_line_fields(line: str | Column = "line") -> dict[str, Column]:
     quoted = (quote > 0) & after.rlike('[^"]')
     usable = F.coalesce(quoted & node_id.isNotNull(), F.lit(False))
     return {"node_id": node_id, "name": name, "usable": usable}
+
+
+def fahrenheit(readings: DataFrame, tenths: str) -> Column:
+    """A column of ``readings`` in tenths of °C as exact °F: tenths × 0.18 + 32.
+
+    Whole tenths give two decimals, decimal tenths two more than they have.
+    """
+    kind = readings.schema[tenths].dataType
+    scale = kind.scale if isinstance(kind, DecimalType) else 0
+    return (F.col(tenths).cast(f"decimal({10 + scale},{scale})") * F.expr("0.18BD") + F.expr("32BD")).cast(
+        f"decimal({14 + scale},{2 + scale})")

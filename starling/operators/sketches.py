@@ -37,19 +37,20 @@ def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFra
 def approx_customer_spend_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``customers, p50, p90, p99`` over exact customer totals (rank error at most C / accuracy)."""
     totals = customer_totals(orders)
-    q = F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy)
-    return (totals.agg(F.count(F.lit(1)).alias("customers"), q.alias("_q"))
-            .select("customers",
-                    F.col("_q")[0].cast("decimal(28,2)").alias("p50"),
-                    F.col("_q")[1].cast("decimal(28,2)").alias("p90"),
-                    F.col("_q")[2].cast("decimal(28,2)").alias("p99")))
+    ranked = F.col("total").cast("double")
+    found = totals.agg(F.percentile_approx(ranked, [0.5, 0.9, 0.99], accuracy)).first()[0] or [None] * 3
+    # The summary works in doubles: take the least exact total behind each of its values.
+    exact = [F.min(F.when(ranked == F.lit(value).cast("double"), F.col("total"))).cast("decimal(28,2)").alias(name)
+             for value, name in zip(found, ("p50", "p90", "p99"))]
+    return totals.agg(F.count(F.lit(1)).alias("customers"), *exact)
 
 
-def _misra_gries(counters: int):
-    """A per-partition Misra-Gries summary over batches of ids, keeping at most ``counters`` ids.
+def _misra_gries(counters: int, k: int):
+    """A per-partition Misra-Gries summary over batches of ids, keeping at most ``counters + k`` ids.
 
     Each batch is counted and merged into the summary; whenever more than ``counters`` ids are
-    held, the (counters+1)-th largest count is subtracted from all and non-positive ids drop. Every
+    held, the (counters+1)-th largest count is subtracted from all and non-positive ids drop, except
+    that the smallest of them stay with a count of 0 while fewer than ``k`` ids are left. Every
     kept estimate undercounts by at most rows / (counters + 1) of the partition, and an id missing
     from the summary has at most that many rows in it.
     """
@@ -60,7 +61,10 @@ def _misra_gries(counters: int):
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                left = (summary - cut).clip(lower=0)
+                summary = left[left > 0]
+                if len(summary) < k:
+                    summary = pd.concat([summary, left[left == 0].sort_index().head(k - len(summary))])
         yield pd.DataFrame({"movie_id": summary.index.astype("int64"), "n_estimate": summary.values.astype("int64")})
     return summarise
 
@@ -75,7 +79,7 @@ def approx_popular_movies(ratings: DataFrame, k: int = 10, epsilon: float = 0.00
     """
     counters = int(math.ceil(1.0 / epsilon))
     ids = valid_ratings(ratings).select("movie_id")
-    partial = ids.mapInPandas(_misra_gries(counters), "movie_id bigint, n_estimate bigint")
+    partial = ids.mapInPandas(_misra_gries(counters, k), "movie_id bigint, n_estimate bigint")
     merged = partial.groupBy("movie_id").agg(F.sum("n_estimate").alias("n_estimate"))
     top = merged.orderBy(F.desc("n_estimate"), F.asc("movie_id")).limit(k)
     w = Window.orderBy(F.desc("n_estimate"), F.asc("movie_id"))

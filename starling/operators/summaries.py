@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.functions.parsing import is_missing_reading
+from starling.functions.parsing import fahrenheit, is_missing_reading
 from starling.operators.cleaning import usable_readings, valid_orders, valid_ratings
 
 
@@ -79,10 +79,8 @@ def min_temperature_by_station(readings: DataFrame, element: str = "TMIN") -> Da
     °F = value × 0.18 + 32.
     """
     kept = usable_readings(readings.filter(F.col("element") == F.lit(element)))
-    return (kept.groupBy("station_id").agg(F.min("value").alias("_least"))
-            .select("station_id",
-                    F.expr("CAST(CAST(_least AS DECIMAL(10,0)) * 0.18BD + 32BD AS DECIMAL(14,2))").alias("min_temp_f"))
-            .orderBy("station_id"))
+    least = kept.groupBy("station_id").agg(F.min("value").alias("_least"))
+    return least.select("station_id", fahrenheit(least, "_least").alias("min_temp_f")).orderBy("station_id")
 
 
 def station_element_extremes(readings: DataFrame) -> DataFrame:
