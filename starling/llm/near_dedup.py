@@ -236,5 +236,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document left of each group of near copies: the one with the smallest id."""
     grouped = group_near_copies(docs, id_col, text_col, shingle_words, threshold)
-    dropped = stored(grouped.filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-ids")
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = stored(grouped.filter(~F.col("kept")).select("doc_id").distinct(), "dropped-ids")
+    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")
