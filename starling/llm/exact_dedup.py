@@ -12,22 +12,12 @@ vertical tab, form feed, carriage return) is replaced by one space; null counts
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.llm import bloom
 from starling.llm.tables import stored
-from starling.llm.words import mix
-
-BITS_PER_ROW = 16
-PROBES = 4
-#: Largest filter that is sent to the executors: 32 MB. More rows are handled in several slices.
-MAX_FILTER_BITS = 1 << 28
-_SEGMENT = 1 << 19
 
 
 def text_digest(text: str | Column) -> Column:
@@ -35,67 +25,6 @@ def text_digest(text: str | Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
 
 
-def _positions(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The ``PROBES`` filter positions of each key, one row per probe."""
-    mixed = mix(keys.astype(np.int64).view(np.uint64))
-    step = (mixed >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(mixed + np.uint64(i) * step) & np.uint64(bits - 1) for i in range(PROBES)])
-
-
-def repeat_filter(keys: DataFrame, bits: int) -> np.ndarray:
-    """Packed bits of the positions that the rows of ``keys`` (one long column) hit more than once.
-
-    Every task sends its own once-and-more-often bits by segment; the segments are merged where
-    they meet, and only the merged ``bits / 8`` bytes come to the driver.
-    """
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = np.zeros(bits, dtype=np.uint8)
-        for batch in batches:
-            for row in _positions(batch.column(0).to_numpy(zero_copy_only=False), bits):
-                positions, counts = np.unique(row, return_counts=True)
-                hits[positions] = np.minimum(2, hits[positions] + np.minimum(counts, 2))
-        for segment, begin in enumerate(range(0, bits, _SEGMENT)):
-            part = hits[begin:begin + _SEGMENT]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({
-                    "segment": [segment], "once": [np.packbits(part > 0).tobytes()],
-                    "often": [np.packbits(part > 1).tobytes()]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                once, often = (np.frombuffer(row[k], dtype=np.uint8) for k in ("once", "often"))
-                if row["segment"] in merged:
-                    before, more = merged[row["segment"]]
-                    once, often = once | before, often | more | (once & before)
-                merged[row["segment"]] = (once, often)
-        for segment, (_, often) in merged.items():
-            yield pa.RecordBatch.from_pydict({"segment": [segment], "often": [often.tobytes()]})
-
-    parts = (keys.coalesce(keys.sparkSession.sparkContext.defaultParallelism)
-             .mapInArrow(partial, "segment long, once binary, often binary")
-             .repartition("segment").mapInArrow(merge, "segment long, often binary"))
-    out = np.zeros(bits // 8, dtype=np.uint8)
-    for row in parts.collect():
-        begin = row["segment"] * _SEGMENT // 8
-        out[begin:begin + len(row["often"])] = np.frombuffer(row["often"], dtype=np.uint8)
-    return out
-
-
-def _may_repeat(rows: DataFrame, bits: int) -> Column:
-    """Whether a row's key may occur in another row too; never false for a key that does."""
-    shared = rows.sparkSession.sparkContext.broadcast(repeat_filter(rows.select("key"), bits))
-
-    @F.pandas_udf("boolean")
-    def test(keys: pd.Series) -> pd.Series:
-        positions = _positions(keys.to_numpy(), bits)
-        found = shared.value[positions >> np.uint64(3)] >> (7 - (positions & np.uint64(7))).astype(np.uint8) & 1
-        return pd.Series(found.all(axis=0))
-
-    return test("key")
-
-
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 carry: bool = False) -> DataFrame:
     """One row per document with the document that stands for its group of equal texts.
@@ -106,7 +35,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     other. Of rows that repeat an id and its text, exactly one is kept. An empty table gives an
     empty result.
     """
-    slices = max(1, math.ceil(docs.count() * BITS_PER_ROW / MAX_FILTER_BITS))
+    slices = max(1, math.ceil(docs.count() * bloom.BITS_PER_ROW / bloom.MAX_FILTER_BITS))
     columns = [F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"),
                F.monotonically_increasing_id().alias("tag")]
     if carry:
@@ -117,8 +46,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     result = None
     for i in range(slices):
         part = rows.filter(F.col("slice") == i).drop("slice")
-        bits = 1 << max(16, math.ceil(math.log2(1 + part.count() * BITS_PER_ROW)))
-        may_repeat = _may_repeat(part, min(bits, MAX_FILTER_BITS))
+        may_repeat = bloom.may_hold(part.select("key"), "key", repeated=True)
         unique = (part.filter(~may_repeat)
                   .withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}))
         suspects = part.filter(may_repeat)

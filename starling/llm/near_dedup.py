@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.llm import bloom
 from starling.llm.components import connected_components
 from starling.llm.tables import annotate, map_groups, stored
 from starling.llm.words import mix, shingle_sets
@@ -191,6 +192,12 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
+def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not in ``members``, so that a join of the
+    two does not shuffle what it would drop."""
+    return rows.filter(bloom.may_hold(members.select(F.xxhash64("doc_id")), F.xxhash64("doc_id")))
+
+
 def _plausible_links(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
     """Links between documents that share a band and stay plausible when signatures are compared."""
     members = distinct.select("doc_id", F.explode("bands").alias("band"))
@@ -206,7 +213,7 @@ def _plausible_links(distinct: DataFrame, size: int, threshold: float) -> DataFr
         signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint32)
         return _star(group.column("doc_id"), *similar_signatures(signatures.reshape(group.num_rows, size), least))
 
-    rows = compared.join(distinct.select("doc_id", "signature"), "doc_id")
+    rows = compared.join(_among(distinct.select("doc_id", "signature"), compared), "doc_id")
     return stored(map_groups(_dealt(rows, "band"), "a long, b long", compare), "plausible-links")
 
 
@@ -219,7 +226,7 @@ def _exact_links(docs: DataFrame, distinct: DataFrame, candidates: DataFrame, sh
     groups = stored(members.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_shingles").alias("shingles"))
                     .select("component", F.when(load <= 1, 1).otherwise(F.ceil(load * 2)).cast("long").alias("blocks")),
                     "candidate-group-sizes")
-    texts = docs.join(members.join(groups, "component").select("doc_id", "component", "blocks"), "doc_id")
+    texts = _among(docs, members).join(members.join(groups, "component").select("doc_id", "component", "blocks"), "doc_id")
 
     def sets(column: pa.Array) -> list[pa.Array]:
         return [pa.array([s.tobytes() for s in shingle_sets(column, shingle_words)], pa.binary())]
