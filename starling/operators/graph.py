@@ -238,12 +238,10 @@ def _hits(search: Search, pairs: DataFrame, edges: DataFrame) -> DataFrame:
     dist = search.distances()
     found = (pairs.join(dist.withColumnRenamed("node_id", "target"), ["source", "target"], "left")
              .withColumnRenamed("distance", "degrees"))
-    into = edges.join(F.broadcast(pairs.select(F.col("target").alias("dst")).distinct()), "dst", "left_semi")
-    before = (found.filter(F.col("degrees") > 0)
-              .join(dist.withColumnRenamed("node_id", "src"), "source")
-              .filter(F.col("distance") == F.col("degrees") - 1)
-              .select("source", "target", "src"))
-    hits = (before.join(into, (before["src"] == into["src"]) & (before["target"] == into["dst"]))
+    # From the edges into the targets back to the vertices before them: no task gets a whole level.
+    into = (edges.join(F.broadcast(found.filter(F.col("degrees") > 0)), F.col("dst") == F.col("target"))
+            .select("source", "target", "degrees", F.col("src").alias("node_id")))
+    hits = (into.join(dist, ["source", "node_id"]).filter(F.col("distance") == F.col("degrees") - 1)
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("hit_edges")))
     return (found.join(hits, ["source", "target"], "left")
             .select("source", "target", F.col("degrees").cast("int").alias("degrees"),
