@@ -12,6 +12,8 @@ vertical tab, form feed, carriage return) is replaced by one space; null counts
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,41 +27,57 @@ def text_digest(text: str | Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
 
 
-def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                carry: bool = False) -> DataFrame:
+def _by_slice(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """For each slice of ``rows`` (``doc_id``, ``digest``, ``tag``), as many as the filter's bound
+    calls for: the rows that are certainly unique, those that may be repeated, and the latter's
+    groups (``digest``, ``first``, ``group_size``)."""
+    key = F.conv(F.substring(F.hex("digest"), 1, 15), 16, 10).cast("long")
+    slices = max(1, math.ceil(rows.count() * bloom.BITS_PER_ROW / bloom.MAX_FILTER_BITS))
+    rows = stored(rows.withColumn("key", key).withColumn("slice", F.pmod("key", F.lit(slices)).cast("int")),
+                  "text-digests", "slice")
+    for i in range(slices):
+        part = rows.filter(F.col("slice") == i).drop("slice")
+        may_repeat = bloom.may_hold(part.select("key"), "key", repeated=True)
+        suspects = part.filter(may_repeat)
+        yield part.filter(~may_repeat), suspects, stored(
+            suspects.groupBy("digest").agg(F.min(F.struct("doc_id", "tag")).alias("first"),
+                                           F.count(F.lit(1)).alias("group_size")), "text-groups")
+
+
+def _digested(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"),
+                       F.monotonically_increasing_id().alias("tag"))
+
+
+def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the document that stands for its group of equal texts.
 
     Columns: ``doc_id``, ``keep_id`` (smallest id of the group), ``group_size``, ``kept`` and
-    ``digest`` (SHA-256 of the normalised text); with ``carry`` also ``row``, a struct of all
-    columns of ``docs``, whatever their names. Null and empty texts form one group with each
+    ``digest`` (SHA-256 of the normalised text). Null and empty texts form one group with each
     other. Of rows that repeat an id and its text, exactly one is kept. An empty table gives an
     empty result.
     """
-    slices = max(1, math.ceil(docs.count() * bloom.BITS_PER_ROW / bloom.MAX_FILTER_BITS))
-    columns = [F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"),
-               F.monotonically_increasing_id().alias("tag")]
-    if carry:
-        columns.append(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    rows = docs.select(*columns).withColumn(
-        "key", F.conv(F.substring(F.hex("digest"), 1, 15), 16, 10).cast("long"))
-    rows = stored(rows.withColumn("slice", F.pmod("key", F.lit(slices)).cast("int")), "text-digests", "slice")
-    result = None
-    for i in range(slices):
-        part = rows.filter(F.col("slice") == i).drop("slice")
-        may_repeat = bloom.may_hold(part.select("key"), "key", repeated=True)
-        unique = (part.filter(~may_repeat)
-                  .withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}))
-        suspects = part.filter(may_repeat)
-        groups = stored(suspects.groupBy("digest").agg(F.min(F.struct("doc_id", "tag")).alias("first"),
-                                                       F.count(F.lit(1)).alias("group_size")), "text-groups")
+    out = ["doc_id", "keep_id", "group_size", "kept", "digest"]
+    parts = []
+    for unique, suspects, groups in _by_slice(_digested(docs, id_col, text_col)):
+        unique = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
         grouped = (suspects.join(groups, "digest")
                    .withColumns({"keep_id": F.col("first.doc_id"), "kept": F.col("tag") == F.col("first.tag")}))
-        out = ["doc_id", "keep_id", "group_size", "kept", "digest", *["row"] * carry]
-        both = unique.select(*out).unionByName(grouped.select(*out))
-        result = both if result is None else result.unionByName(both)
-    return result
+        parts += [unique.select(*out), grouped.select(*out)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row left of each group of equal texts: the one with the smallest id."""
-    return mark_copies(docs, id_col, text_col, carry=True).filter("kept").select("row.*")
+    """``docs`` with one row left of each group of equal texts: one with the smallest id.
+
+    Only digests are stored. Rows outside the repeated groups are not shuffled, and of a repeated
+    text each task passes on one row. Columns may have any name.
+    """
+    repeated = stored(reduce(DataFrame.unionByName, [
+        groups.filter("group_size > 1").select(F.xxhash64("digest").alias("key"))
+        for _, _, groups in _by_slice(_digested(docs, id_col, text_col))]), "repeated-texts")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
+    may_repeat = bloom.may_hold(repeated, F.xxhash64("digest"))
+    first = rows.filter(may_repeat).groupBy("digest").agg(F.min_by("row", F.struct("doc_id")).alias("row"))
+    return rows.filter(~may_repeat).select("row").unionByName(first.select("row")).select("row.*")
