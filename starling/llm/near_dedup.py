@@ -93,9 +93,10 @@ def similar_signatures(signatures: np.ndarray, least: np.ndarray) -> tuple[np.nd
     """The pairs of rows that stay plausible through every batch of signature values."""
     a, b = np.triu_indices(len(signatures), 1)
     matches = np.zeros(len(a), dtype=np.int64)
-    for at in range(0, signatures.shape[1], _BATCH):
-        part = signatures[:, at:at + _BATCH]
-        matches += (part[a] == part[b]).sum(axis=1)
+    by_function = np.ascontiguousarray(signatures.T)
+    for at in range(0, len(by_function), _BATCH):
+        for values in by_function[at:at + _BATCH]:
+            matches += values[a] == values[b]
         plausible = matches >= least[min(at + _BATCH, signatures.shape[1])]
         a, b, matches = a[plausible], b[plausible], matches[plausible]
     return a, b

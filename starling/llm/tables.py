@@ -62,7 +62,7 @@ def summarise(docs: DataFrame, text_col: str, fields: str, compute: Callable[[pa
     return docs.select(text_col).mapInArrow(run, fields)
 
 
-def _parts(batch: pa.RecordBatch, text_column: int, text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, text_column: int, text_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``text_bytes`` of text each, to bound what a step holds."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False))
     at = 0
