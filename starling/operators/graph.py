@@ -12,15 +12,20 @@ Breadth-first search runs as a driver loop over DataFrames, one level per iterat
   bucketed on ``(source, node_id)`` so that only the new candidates are shuffled), and is appended
   once to that table in the checkpoint folder, so the plan never grows and a lost executor costs
   at most one level;
-* the driver receives one count per level (and, when searching for targets, the targets found
-  at that level) and nothing else.
+* the driver receives one count per level (and, when searching for targets, how many of them that
+  level reached) and nothing else; targets are a table, so a search can have very many.
+
+Results are stored before the search's two tables leave the catalog; their files stay in the
+checkpoint folder until it is cleared.
 
 Searches from several sources run together, keyed by ``(source, node_id)``.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +37,8 @@ from starling.session import checkpoint_dir
 from starling.sources import sinks
 
 DEFAULT_EDGES_PER_TASK = 50_000
+#: Rows that one bucket, and so one file and one task, of a search's tables should hold.
+ROWS_PER_BUCKET = 5_000_000
 
 
 def to_edges(adjacency: DataFrame) -> DataFrame:
@@ -60,16 +67,29 @@ def unnamed_characters(adjacency: DataFrame, name_lines: DataFrame) -> DataFrame
                     F.coalesce(F.col("in_entries"), F.lit(0)).cast("bigint").alias("in_entries")))
 
 
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Buckets for a table of about ``rows`` rows: never fewer than shuffle partitions, or joins
+    would shuffle the table, and at most as many as Spark allows."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_BUCKET)))
+
+
 @dataclass
 class EdgeIndex:
     """Edges prepared for repeated frontier expansion.
 
     ``edges`` holds ``src, salt, dst``; ``hubs`` holds ``src, buckets`` for vertices whose edges
     are spread over several buckets (one row per such vertex, at most edges / edges_per_task rows).
+    One index serves any number of searches; :meth:`release` takes its table out of the catalog.
     """
 
     edges: DataFrame
     hubs: DataFrame
+    name: str
+    edge_count: int
+
+    def release(self) -> None:
+        self.edges.sparkSession.sql(f"DROP TABLE IF EXISTS {self.name}")
 
 
 def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
@@ -93,13 +113,14 @@ def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
               .select("src",
                       F.pmod(F.xxhash64("dst"), F.coalesce(F.col("buckets"), F.lit(1))).cast("int").alias("salt"),
                       "dst"))
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edge_count = edges.count()
+    n = buckets or bucket_count(spark, edge_count)
     name = f"starling_edges_{uuid.uuid4().hex}"
     # Hash-partitioning on the bucket columns first gives each write task exactly one bucket, so
     # the table has one file per bucket instead of one per task and bucket.
     (salted.repartition(n, "src", "salt").write.bucketBy(n, "src", "salt")
      .option("path", f"{folder}/{name}").saveAsTable(name))
-    return EdgeIndex(spark.table(name), hubs)
+    return EdgeIndex(spark.table(name), hubs, name, edge_count)
 
 
 def expand(frontier: DataFrame, index: EdgeIndex) -> DataFrame:
@@ -111,9 +132,11 @@ def expand(frontier: DataFrame, index: EdgeIndex) -> DataFrame:
             .select("source", "src", "dst"))
 
 
-def _seed(spark: SparkSession, sources: list[int]) -> DataFrame:
-    rows = [(int(s), int(s)) for s in dict.fromkeys(sources)]
-    return spark.createDataFrame(rows, "source bigint, node_id bigint")
+def _pair_table(spark: SparkSession, pairs: DataFrame | Iterable[tuple[int, int]]) -> DataFrame:
+    """Distinct ``source, target`` rows of a table or a list of pairs, stored once."""
+    if not isinstance(pairs, DataFrame):
+        pairs = spark.createDataFrame([(int(s), int(t)) for s, t in pairs], "source bigint, target bigint")
+    return sinks.materialize(pairs.select("source", "target").distinct(), "pairs")
 
 
 @dataclass
@@ -127,12 +150,11 @@ class Search:
 
     visited: DataFrame
     depth_count: int
+    name: str
 
-    @property
-    def levels(self) -> list[DataFrame]:
-        """``source, node_id`` of each level, in depth order."""
-        return [self.visited.filter(F.col("depth") == d).select("source", "node_id")
-                for d in range(self.depth_count)]
+    def release(self) -> None:
+        """Take the table of visited vertices out of the catalog."""
+        self.visited.sparkSession.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def distances(self) -> DataFrame:
         """``source, node_id, distance`` for every vertex reached."""
@@ -148,14 +170,14 @@ class _VisitedTable:
     Reading one level back prunes to its depth partition.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, buckets: int):
         self.spark = spark
         self.name = f"starling_visited_{uuid.uuid4().hex}"
         self.path = f"{checkpoint_dir(spark).rstrip('/')}/{self.name}"
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets
 
     def append(self, level: DataFrame, depth: int) -> None:
-        (level.select("source", "node_id", F.lit(depth).cast("int").alias("depth"))
+        (level.select("source", "node_id", "wanted", F.lit(depth).cast("int").alias("depth"))
          .write.mode("append").partitionBy("depth")
          .bucketBy(self.buckets, "source", "node_id")
          .option("path", self.path).saveAsTable(self.name))
@@ -165,57 +187,71 @@ class _VisitedTable:
         return self.spark.table(self.name)
 
 
-def breadth_first(index: EdgeIndex, sources: list[int], max_depth: int = 10,
-                  targets: list[tuple[int, int]] | None = None) -> Search:
-    """Search from every source at once, at most ``max_depth`` levels.
+def breadth_first(index: EdgeIndex, sources: DataFrame | Iterable[int], max_depth: int = 10,
+                  targets: DataFrame | None = None) -> Search:
+    """Search from every source (a list, or a table's ``source`` column) at once, at most ``max_depth`` levels.
 
-    With ``targets`` (``(source, target)`` pairs), a source stops expanding once all its targets
-    are reached, and the search ends when every pair is settled. The pairs are a parameter list,
-    so the driver tracks them; per level it receives only the pairs found at that level.
-    It also stops when no source has a frontier left.
+    With ``targets`` (distinct ``source, target`` rows), a source stops expanding once all its
+    targets are reached, and the search ends when every pair is settled. Visited vertices that are
+    targets are marked, so open pairs are found without reading the others. It also stops when no
+    source has a frontier left.
     """
     spark = index.edges.sparkSession
-    visited = _VisitedTable(spark)
-    visited.append(_seed(spark, sources), 0)
+    if not isinstance(sources, DataFrame):
+        sources = spark.createDataFrame([(int(s),) for s in sources], "source bigint")
+    seeds = sinks.materialize(sources.select("source", F.col("source").alias("node_id")).distinct(), "seeds")
+    visited = _VisitedTable(spark, bucket_count(spark, index.edge_count * seeds.count()))
+    visited.append(seeds.withColumn("wanted", F.lit(False)), 0)
     depth_count = 1
-    pending = None
+    wanted, pending, settled = None, 0, 0
     if targets is not None:
-        pending = {(int(s), int(t)) for s, t in targets if int(s) != int(t)}
+        wanted = targets.filter("source != target").select("source", F.col("target").alias("node_id"))
+        pending = wanted.count()
         if not pending:
-            return Search(visited.table(), depth_count)
+            return Search(visited.table(), depth_count, visited.name)
     for depth in range(1, max_depth + 1):
         seen = visited.table()
         frontier = seen.filter(F.col("depth") == depth - 1).select("source", "node_id")
-        if pending is not None:
-            frontier = frontier.filter(F.col("source").isin(sorted({s for s, _ in pending})))
+        if wanted is not None and (settled or depth == 1):
+            still_open = wanted.join(seen.filter("wanted"), ["source", "node_id"], "left_anti").select("source")
+            frontier = frontier.join(still_open.distinct(), "source", "left_semi")
         reached = expand(frontier, index).select("source", F.col("dst").alias("node_id")).distinct()
-        # the level's size, and the targets it reached, are observed while it is written
+        new = reached.join(seen.select("source", "node_id"), ["source", "node_id"], "left_anti")
+        if wanted is None:
+            new = new.withColumn("wanted", F.lit(False))
+        else:
+            new = (new.join(wanted.withColumn("hit", F.lit(True)), ["source", "node_id"], "left")
+                   .select("source", "node_id", F.col("hit").isNotNull().alias("wanted")))
+        # The level's size and the number of targets it reached are observed while it is written.
         observed = Observation(f"level-{depth}")
-        metrics = [F.count(F.lit(1)).alias("n")]
-        if pending is not None:
-            is_wanted = F.struct("source", "node_id").isin(
-                [F.struct(F.lit(s).cast("bigint").alias("source"), F.lit(t).cast("bigint").alias("node_id"))
-                 for s, t in sorted(pending)])
-            metrics.append(F.collect_set(F.when(is_wanted, F.struct("source", "node_id"))).alias("found"))
-        new = (reached.join(seen.select("source", "node_id"), ["source", "node_id"], "left_anti")
-               .observe(observed, *metrics))
-        visited.append(new, depth)
-        summary = observed.get
-        if summary["n"] == 0:
+        visited.append(new.observe(observed, F.count(F.lit(1)).alias("n"), F.count_if("wanted").alias("hits")), depth)
+        level = observed.get
+        if level["n"] == 0:
             break
         depth_count += 1
-        if pending is not None:
-            pending -= {(r["source"], r["node_id"]) for r in summary["found"]}
-            if not pending:
-                break
-    return Search(visited.table(), depth_count)
+        settled += level["hits"]
+        if wanted is not None and settled == pending:
+            break
+    return Search(visited.table(), depth_count, visited.name)
+
+
+def _searched(edges: DataFrame, index: EdgeIndex | None, search: Callable[[EdgeIndex], Search],
+              result: Callable[[Search], DataFrame]) -> DataFrame:
+    """Search ``index``, or one built for this search, and store the result before the tables go."""
+    used = index or edge_index(edges)
+    found = search(used)
+    out = sinks.materialize(result(found), "separation")
+    found.release()
+    if index is None:
+        used.release()
+    return out
 
 
 def separation_distances(edges: DataFrame, source: int = 5306, max_depth: int = 10,
                          index: EdgeIndex | None = None) -> DataFrame:
     """``node_id, distance``: hops from ``source`` to every vertex within ``max_depth``."""
-    search = breadth_first(index or edge_index(edges), [source], max_depth)
-    return search.distances().select("node_id", "distance")
+    return _searched(edges, index, lambda used: breadth_first(used, [source], max_depth),
+                     lambda search: search.distances().select("node_id", "distance"))
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
@@ -225,21 +261,18 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 def separation_levels(edges: DataFrame, source: int = 5306, max_depth: int = 10,
                       index: EdgeIndex | None = None) -> DataFrame:
     """``depth, frontier_size, edges_scanned``: size of each level and the edges leaving it."""
-    dist = separation_distances(edges, source, max_depth, index)
-    return (dist.join(out_degrees(edges), dist["node_id"] == F.col("src"), "left")
-            .groupBy(F.col("distance").alias("depth"))
-            .agg(F.count(F.lit(1)).alias("frontier_size"),
-                 F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("edges_scanned"))
-            .orderBy("depth"))
+    return _searched(edges, index, lambda used: breadth_first(used, [source], max_depth),
+                     lambda search: level_sizes(search, edges)).orderBy("depth")
 
 
 def _hits(search: Search, pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """``source, target, degrees, hit_edges`` for each pair, from a finished search."""
     dist = search.distances()
-    found = (pairs.join(dist.withColumnRenamed("node_id", "target"), ["source", "target"], "left")
-             .withColumnRenamed("distance", "degrees"))
+    found = sinks.materialize(pairs.join(dist.withColumnRenamed("node_id", "target"), ["source", "target"], "left")
+                              .withColumnRenamed("distance", "degrees"), "pair-distances")
     # From the edges into the targets back to the vertices before them: no task gets a whole level.
-    into = (edges.join(F.broadcast(found.filter(F.col("degrees") > 0)), F.col("dst") == F.col("target"))
+    # The pairs are stored, so Spark knows their size and broadcasts them only when they are few.
+    into = (edges.join(found.filter(F.col("degrees") > 0), F.col("dst") == F.col("target"))
             .select("source", "target", "degrees", F.col("src").alias("node_id")))
     hits = (into.join(dist, ["source", "node_id"]).filter(F.col("distance") == F.col("degrees") - 1)
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("hit_edges")))
@@ -248,20 +281,19 @@ def _hits(search: Search, pairs: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce(F.col("hit_edges"), F.lit(0)).cast("bigint").alias("hit_edges")))
 
 
-def separation_batch(edges: DataFrame, pairs: list[tuple[int, int]], max_depth: int = 10,
+def separation_batch(edges: DataFrame, pairs: DataFrame | Iterable[tuple[int, int]], max_depth: int = 10,
                      index: EdgeIndex | None = None) -> DataFrame:
     """``source, target, degrees, hit_edges`` for many pairs in one search.
 
+    ``pairs`` is a list, or a table with ``source`` and ``target`` for very many.
+
     ``degrees`` is the hop distance (null beyond ``max_depth`` or unreachable); ``hit_edges`` counts
     edges ``u -> target`` with ``dist(u) = degrees - 1``, repeats counted (0 when not found or
     when source equals target).
     """
-    spark = edges.sparkSession
-    distinct_pairs = list(dict.fromkeys((int(s), int(t)) for s, t in pairs))
-    pair_df = spark.createDataFrame(distinct_pairs, "source bigint, target bigint")
-    search = breadth_first(index or edge_index(edges), [s for s, _ in distinct_pairs], max_depth,
-                           targets=distinct_pairs)
-    return _hits(search, pair_df, edges)
+    wanted = _pair_table(edges.sparkSession, pairs)
+    return _searched(edges, index, lambda used: breadth_first(used, wanted, max_depth, wanted),
+                     lambda search: _hits(search, wanted, edges))
 
 
 def degrees_of_separation(edges: DataFrame, source: int = 5306, target: int = 14, max_depth: int = 10,
@@ -272,9 +304,9 @@ def degrees_of_separation(edges: DataFrame, source: int = 5306, target: int = 14
 
 def reach_within_hops(edges: DataFrame, sources: list[int], k: int = 10, index: EdgeIndex | None = None) -> DataFrame:
     """``source, reached, max_distance``: vertices within ``k`` hops of each source, itself included."""
-    search = breadth_first(index or edge_index(edges), sources, k)
-    return (search.distances().groupBy("source")
-            .agg(F.count(F.lit(1)).alias("reached"), F.max("distance").cast("int").alias("max_distance")))
+    return _searched(edges, index, lambda used: breadth_first(used, sources, k),
+                     lambda search: search.distances().groupBy("source").agg(
+                         F.count(F.lit(1)).alias("reached"), F.max("distance").cast("int").alias("max_distance")))
 
 
 def level_sizes(search: Search, edges: DataFrame) -> DataFrame:
@@ -292,22 +324,24 @@ def separation_report(edges: DataFrame, source: int = 5306, target: int = 14, ma
 
     The search stops at the level that reaches the target, like :func:`degrees_of_separation`.
     """
-    spark = edges.sparkSession
-    pair_df = spark.createDataFrame([(int(source), int(target))], "source bigint, target bigint")
-    search = breadth_first(index or edge_index(edges), [source], max_depth, targets=[(source, target)])
-    rounds = level_sizes(search, edges).select(
-        (F.col("depth") + 1).cast("int").alias("pos"),
-        F.format_string("Level %d: %d characters reached, %d edges leave them",
-                        "depth", "frontier_size", "edges_scanned").alias("line"))
-    outcome = _hits(search, pair_df, edges).select(
-        F.lit(len(search.levels) + 1).cast("int").alias("pos"),
-        F.when(F.col("degrees").isNull(),
-               F.format_string("Character %d was not reached from %d within %d hops",
-                               "target", "source", F.lit(max_depth)))
-        .otherwise(F.format_string("Hit the target character %d from %d at %d degrees of separation, "
-                                   "reached by %d edges", "target", "source", "degrees", "hit_edges"))
-        .alias("line"))
-    return rounds.unionByName(outcome)
+    wanted = _pair_table(edges.sparkSession, [(source, target)])
+
+    def lines(search: Search) -> DataFrame:
+        levels = level_sizes(search, edges).select(
+            (F.col("depth") + 1).cast("int").alias("pos"),
+            F.format_string("Level %d: %d characters reached, %d edges leave them",
+                            "depth", "frontier_size", "edges_scanned").alias("line"))
+        outcome = _hits(search, wanted, edges).select(
+            F.lit(search.depth_count + 1).cast("int").alias("pos"),
+            F.when(F.col("degrees").isNull(),
+                   F.format_string("Character %d was not reached from %d within %d hops",
+                                   "target", "source", F.lit(max_depth)))
+            .otherwise(F.format_string("Character %d is %d steps away from %d; %d edges lead there",
+                                       "target", "degrees", "source", "hit_edges"))
+            .alias("line"))
+        return levels.unionByName(outcome)
+
+    return _searched(edges, index, lambda used: breadth_first(used, wanted, max_depth, wanted), lines)
 
 
 def approx_reach(edges: DataFrame, nodes: DataFrame, k: int = 2, lg_config_k: int = 12) -> DataFrame:

@@ -100,6 +100,24 @@ def test_batch_equals_single_searches(spark):
     assert got == expected
 
 
+def test_many_pairs_in_one_search_leave_no_tables(spark):
+    """Ten thousand pairs over a ring of 100 vertices; distances are steps along the ring."""
+    before = {t.name for t in spark.catalog.listTables()}
+    edges = graph.to_edges(adjacency_df(spark, " / ".join(f"{i} {(i + 1) % 100}" for i in range(100))))
+    pairs = spark.range(10_000).selectExpr("id div 100 AS source", "id % 100 AS target")
+    got = rows(graph.separation_batch(edges, pairs, 4))
+    assert len(got) == 10_000
+    for source, target, degrees, hits in got:
+        steps = (target - source) % 100
+        assert (degrees, hits) == ((steps, int(steps > 0)) if steps <= 4 else (None, 0))
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_bucket_count_follows_the_rows(spark):
+    assert graph.bucket_count(spark, 10) == 8
+    assert graph.bucket_count(spark, 100 * graph.ROWS_PER_BUCKET) == 100
+
+
 def test_reach_within_hops(spark):
     text = "1 2 / 2 3 / 3 4 / 4 1 / 9 1"
     edges = graph.to_edges(adjacency_df(spark, text))
@@ -111,7 +129,7 @@ def test_report_lines(spark):
     edges = graph.to_edges(adjacency_df(spark, "5306 1 2 / 1 3 / 2 3 / 3 14"))
     lines = [r.line for r in graph.separation_report(edges).orderBy("pos").collect()]
     assert len(lines) == 5 and lines[0].startswith("Level 0: 1 characters")
-    assert "at 3 degrees" in lines[-1] and "reached by 1 edges" in lines[-1]
+    assert lines[-1] == "Character 14 is 3 steps away from 5306; 1 edges lead there"
 
 
 def test_approx_reach_within_ten_percent(spark, data_root):
