@@ -22,22 +22,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of a versioned table whose write finished (their folder holds ``_SUCCESS``)."""
-    out = []
-    for name in files.list_children(spark, root):
-        if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
-            if files.exists(spark, f"{root}/{name}/_SUCCESS"):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """All versions of a versioned table, in order, those whose write did not finish included."""
+    return sorted(int(name[len(VERSION_PREFIX):]) for name in files.list_children(spark, root)
+                  if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit())
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of a versioned table, or None when it has none yet."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/{VERSION_PREFIX}{versions[-1]}")
+    for version in reversed(versions(spark, root)):
+        if files.exists(spark, f"{root}/{VERSION_PREFIX}{version}/_SUCCESS"):
+            return spark.read.parquet(f"{root}/{VERSION_PREFIX}{version}")
+    return None
 
 
 def write_next_version(df: DataFrame, root: str) -> DataFrame:
@@ -47,9 +43,7 @@ def write_next_version(df: DataFrame, root: str) -> DataFrame:
     dies half-way leaves the table as it was.
     """
     spark = df.sparkSession
-    existing = [int(n[len(VERSION_PREFIX):]) for n in files.list_children(spark, root)
-                if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
-    target = f"{root}/{VERSION_PREFIX}{max(existing, default=0) + 1}"
+    target = f"{root}/{VERSION_PREFIX}{max(versions(spark, root), default=0) + 1}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
