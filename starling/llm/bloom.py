@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,10 +78,10 @@ def may_hold(keys: DataFrame, key: str | Column, repeated: bool = False) -> Colu
     bits = min(MAX_FILTER_BITS, 1 << max(16, math.ceil(math.log2(1 + keys.count() * BITS_PER_ROW))))
     shared = keys.sparkSession.sparkContext.broadcast(hit_positions(keys, bits, repeated))
 
-    @F.pandas_udf("boolean")
-    def test(values: pd.Series) -> pd.Series:
-        positions = _positions(values.to_numpy(), bits)
+    @F.arrow_udf("boolean")
+    def test(values: pa.Array) -> pa.Array:
+        positions = _positions(values.to_numpy(zero_copy_only=False), bits)
         found = shared.value[positions >> np.uint64(3)] >> (7 - (positions & np.uint64(7))).astype(np.uint8) & 1
-        return pd.Series(found.all(axis=0))
+        return pa.array(found.all(axis=0))
 
     return test(key)
