@@ -7,6 +7,7 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starling.llm import decontamination, exact_dedup, language_id, near_dedup, segmentation, subwords
 from starling.llm.tables import documents, stored
@@ -14,8 +15,14 @@ from starling.sources.tables import read_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs), docs.columns)
+    """Documents whose language can be told; texts that are null or have no letter go.
+
+    Without any labelled text all others stay.
+    """
+    profiles = language_id.learn_profiles(docs)
+    if not profiles:  # no text is labelled, so there is nothing to compare with
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, profiles, docs.columns)
     return found.filter(found.lang_pred != language_id.UNDETERMINED).select("row.*")
 
 
