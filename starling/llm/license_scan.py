@@ -1,9 +1,10 @@
 """License notices in texts, found by diagonal voting.
 
-Every run of two consecutive words of a text is hashed and joined with the same hashes of the
-notices. A match at word ``i`` of the text and word ``j`` of a notice votes for the diagonal
-``i - j``. Votes are added up by diagonal, neighbouring diagonals are merged (a word may be missing
-or added), and a span counts when enough of the notice stands there. Everything runs on built-in
+Every two words of a text that are neighbours, or have one word between them, are hashed and joined
+with the same hashes of the notices. A match at word ``i`` of the text and word ``j`` of a notice
+votes for the diagonal ``i - j``. Votes are added up by diagonal, neighbouring diagonals are merged
+(a word may be missing, added or changed), and a span counts when enough of the notice's words stand
+there, with those that name the license. Everything runs on built-in
 functions; the notices' table is a fixed list and is broadcast.
 """
 
@@ -29,6 +30,9 @@ NOTICES = {
     "this work is licensed under the gnu general public license version": "gpl",
     "subject to the terms of the mozilla public license": "mpl",
 }
+#: Words that tell one license from another: a notice never counts without those it has.
+NAMES = ("nc", "sa", "apache", "mit", "gnu", "mozilla")
+#: Share of a notice's words: one of five may be missing or changed.
 MIN_SHARE = 0.8
 #: Diagonals this near to each other may belong to one span.
 DRIFT = 2
@@ -40,13 +44,30 @@ def words(text: Column) -> Column:
     return F.filter(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
 
 
+def _pairs(words: str) -> Column:
+    """``gram, skip`` of each word with the next one (``skip`` 0) and the one after that (1)."""
+    return F.expr(f"flatten(transform({words}, (w, i) -> transform(array(0, 1), "
+                  f"s -> struct(i AS at, xxhash64(w, get({words}, i + 1 + s)) AS gram, s AS skip))))")
+
+
 def notice_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """``gram, at, notice, label, grams, exact``: a row for every word pair of every notice."""
-    rows = [(text, label, exact) for table, exact in ((phrases, True), (notices, False)) for text, label in table.items()]
-    table = spark.createDataFrame(rows, "notice string, label string, exact boolean")
-    parts = F.split("notice", " ")
-    pairs = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.xxhash64(parts[i - 1], parts[i]))
-    return table.select("notice", "label", "exact", F.size(pairs).alias("grams"), F.posexplode(pairs).alias("at", "gram"))
+    """``gram, bits, at, notice, label, exact, size, names``: a row for every two words of a notice
+    that are neighbours or, but for phrases, have one word between them.
+
+    ``bits`` are the notice's words (a phrase's pairs) that the row stands for, ``size`` is how many
+    there are, and ``names`` are the bits of the words that name the license.
+    """
+    rows = []
+    for table, exact in ((phrases, True), (notices, False)):
+        for text, label in table.items():
+            parts = text.split()
+            names = 0 if exact else sum(1 << i for i, word in enumerate(parts) if word in NAMES)
+            for skip in (0,) if exact else (0, 1):
+                rows += [(parts[i], parts[i + 1 + skip], 1 << i if exact else 1 << i | 1 << i + 1 + skip, i, text, label,
+                          exact, len(parts) - exact, names) for i in range(len(parts) - 1 - skip)]
+    table = spark.createDataFrame(rows, "word string, other string, bits long, at int, notice string, label string, "
+                                        "exact boolean, size int, names long")
+    return table.withColumn("gram", F.xxhash64("word", "other")).drop("word", "other")
 
 
 def scan_notices(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_col: str = "text",
@@ -62,19 +83,19 @@ def scan_notices(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
     parsed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                          words(F.col(text_col)).alias("words"))
-    pairs = parsed.select("id", "text_hash", F.posexplode(F.expr(
-        "transform(words, (w, i) -> xxhash64(w, get(words, i + 1)))")).alias("word", "gram"))
-    place = ["id", "text_hash", "notice", "label", "exact", "grams"]
+    pairs = parsed.select("id", "text_hash", F.inline(_pairs("words"))).withColumnRenamed("at", "word")
+    place = ["id", "text_hash", "notice", "label", "exact", "size", "names"]
     votes = (pairs.join(F.broadcast(notice_grams(docs.sparkSession, phrases, notices)), "gram")
-             .groupBy(*place, (F.col("word") - F.col("at")).alias("diagonal"))
-             .agg(F.expr("bit_or(shiftleft(1L, at))").alias("seen")))
-    whole = F.bit_count("seen") == F.col("grams")
+             .filter(~F.col("exact") | (F.col("skip") == 0))
+             .groupBy(*place, (F.col("word") - F.col("at")).alias("diagonal")).agg(F.expr("bit_or(bits)").alias("seen")))
+    whole = F.bit_count("seen") == F.col("size")
     by_diagonal = Window.partitionBy(*place).orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > DRIFT), F.lit(True))
     spans = (votes.filter(~F.col("exact") | whole).withColumn("apart", apart.cast("int"))
              .withColumn("span", F.sum("apart").over(by_diagonal))
              .groupBy(*place, "span").agg(F.min("diagonal").alias("start"), F.expr("bit_or(seen)").alias("seen"))
-             .withColumn("share", F.bit_count("seen") / F.col("grams")).filter(F.col("share") >= MIN_SHARE))
+             .withColumn("share", F.bit_count("seen") / F.col("size"))
+             .filter((F.col("share") >= MIN_SHARE) & (F.col("seen").bitwiseAND(F.col("names")) == F.col("names"))))
     exact = F.col("exact")
     found = spans.groupBy("id", "text_hash").agg(
         F.count_if(exact).alias("n_places"), F.min(F.when(exact, F.col("start"))).alias("first_word"),

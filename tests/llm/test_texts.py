@@ -68,6 +68,25 @@ def test_license_phrases_equal_plain_search(spark):
     assert labels[6] == labels[7] == ["apache-2.0"] and labels[10] == ["mit"] and labels[9] == []
 
 
+def test_notices_are_found_with_one_word_missing_added_or_changed(spark):
+    docs, expected = [], {}
+    for notice, label in license_scan.NOTICES.items():
+        words = notice.split()
+        for i, word in enumerate(words):
+            kinds = [words[:i] + ["truly"] + words[i:]]
+            if word not in license_scan.NAMES:
+                kinds += [words[:i] + words[i + 1:], words[:i] + ["truly"] + words[i + 1:]]
+            for changed in kinds:
+                expected[len(docs)] = label
+                docs.append((len(docs), " ".join(["so", "it", "is", *changed, "and", "more"])))
+    others = ["licensed under the license", "studied under the MIT professor", "released under the own license"]
+    docs += [(1000 + i, text) for i, text in enumerate(others)] + [(2000, "Licensed under CC BY-SA")]
+    got = {r.row.doc_id: list(r.labels) for r in license_scan.scan_notices(spark.createDataFrame(docs, SCHEMA), ["doc_id"]).collect()}
+    assert [docs[i][1] for i, label in expected.items() if label not in got[i]] == []
+    assert [got[1000 + i] for i in range(len(others))] == [[]] * len(others)
+    assert got[2000] == ["cc-by", "cc-by-sa"]
+
+
 def test_model_scores(spark):
     """Base scores equal plain counting; probabilities of the model beat them on held-out texts."""
     rng = random.Random(3)
