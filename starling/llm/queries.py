@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import (
-    decontamination, exact_dedup, language_id, language_model, license_scan, near_dedup, segmentation, sharding,
-    substring_dedup, subwords, token_counts)
+    decontamination, exact_dedup, language_id, language_model, lexical_search, license_scan, near_dedup, segmentation,
+    sharding, substring_dedup, subwords, token_counts, url_filter)
 from starling.llm.tables import documents
 from starling.sources.tables import read_table
 
+#: Host, path and verdict of the rules that pages are judged by.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place, and its text's SHA-256."""
@@ -89,3 +93,16 @@ def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return substring_dedup.find_repeated_passages(documents(spark, tables_dir, "doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with the rule that fits its URL, and whether it may be used."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url", "html")
+    rules = spark.createDataFrame(URL_RULES, url_filter.RULE_FIELDS)
+    return url_filter.judge(pages, rules, ["page_id"]).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return lexical_search.search(documents(spark, tables_dir, "doc_id", "text"),
+                                 read_table(spark, tables_dir, "benchmark", "item_id", "text"))
