@@ -32,6 +32,18 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _giving_back(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+                 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, and afterwards the memory that it freed goes back to the system: Python workers live
+    on between tasks, and would else keep the most that any of them took."""
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return finished
+
+
 def annotate(docs: DataFrame, text_col: str, carry: Sequence[str], fields: str,
              compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """Add columns worked out from whole texts, one output row for each input row.
@@ -49,7 +61,7 @@ def annotate(docs: DataFrame, text_col: str, carry: Sequence[str], fields: str,
             for part in _parts(batch, 1):
                 yield pa.RecordBatch.from_arrays([part.column(0), *compute(part.column(1))], schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(_giving_back(run), schema)
 
 
 def summarise(docs: DataFrame, text_col: str, fields: str, compute: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
@@ -59,7 +71,7 @@ def summarise(docs: DataFrame, text_col: str, fields: str, compute: Callable[[pa
             for part in _parts(batch, 0, 32 << 20):
                 yield compute(part.column(0))
 
-    return docs.select(text_col).mapInArrow(run, fields)
+    return docs.select(text_col).mapInArrow(_giving_back(run), fields)
 
 
 def _parts(batch: pa.RecordBatch, text_column: int, text_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -97,7 +109,7 @@ def map_groups(rows: DataFrame, fields: str, compute: Callable[[pa.RecordBatch],
         if held:
             yield from _computed(held, compute)
 
-    return rows.repartition("work").sortWithinPartitions("work").mapInArrow(run, fields)
+    return rows.repartition("work").sortWithinPartitions("work").mapInArrow(_giving_back(run), fields)
 
 
 def _computed(parts: list[pa.RecordBatch], compute: Callable[[pa.RecordBatch], pa.RecordBatch | None]

@@ -22,7 +22,7 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 _PLACE_FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -69,7 +69,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, worked out over blocks of about a megabyte of text."""
+    """A 64-bit hash of each word, worked out over blocks of about 64 KB of text."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
