@@ -53,13 +53,17 @@ def annotate(docs: DataFrame, text_col: str, carry: Sequence[str], fields: str,
     input column can clash with a new one. Texts are not moved between tasks.
     """
     kept = F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row")
-    source = docs.select(kept, F.col(text_col).alias("text"))
+    carried = carry.index(text_col) if text_col in carry else None  # then the text is sent to Python once
+    source = docs.select(kept) if carried is not None else docs.select(kept, F.col(f"`{text_col}`").alias("text"))
     schema = T.StructType([source.schema["row"], *T.StructType.fromDDL(fields).fields])
 
+    def texts(batch: pa.RecordBatch) -> pa.Array:
+        return batch.column(1) if carried is None else batch.column(0).field(carried)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, 1):
-                yield pa.RecordBatch.from_arrays([part.column(0), *compute(part.column(1))], schema.names)
+            for part in _parts(batch, texts(batch)):
+                yield pa.RecordBatch.from_arrays([part.column(0), *compute(texts(part))], schema.names)
 
     return source.mapInArrow(_giving_back(run), schema)
 
@@ -68,15 +72,15 @@ def summarise(docs: DataFrame, text_col: str, fields: str, compute: Callable[[pa
     """Rows that ``compute`` makes of a few megabytes of texts at a time, to be added up further."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, 0, 32 << 20):
+            for part in _parts(batch, batch.column(0), 32 << 20):
                 yield compute(part.column(0))
 
     return docs.select(text_col).mapInArrow(_giving_back(run), fields)
 
 
-def _parts(batch: pa.RecordBatch, text_column: int, text_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, texts: pa.Array, text_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``text_bytes`` of text each, to bound what a step holds."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
