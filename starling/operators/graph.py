@@ -123,13 +123,21 @@ def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
     return EdgeIndex(spark.table(name), hubs, name, edge_count)
 
 
+def leaving(rows: DataFrame, index: EdgeIndex) -> DataFrame:
+    """Each of ``rows`` (with a ``node_id``) once for every edge that leaves its vertex, with the edge's ``dst``.
+
+    Rows of a vertex whose edges are spread over several buckets go to each of them.
+    """
+    buckets = F.coalesce(F.col("buckets"), F.lit(1))
+    keyed = (rows.join(index.hubs, rows["node_id"] == index.hubs["src"], "left")
+             .select(*[rows[c] for c in rows.columns], F.explode(F.sequence(F.lit(0), buckets - 1)).alias("salt")))
+    return (keyed.join(index.edges, (keyed["node_id"] == index.edges["src"]) & (keyed["salt"] == index.edges["salt"]))
+            .select(*[keyed[c] for c in rows.columns], "dst"))
+
+
 def expand(frontier: DataFrame, index: EdgeIndex) -> DataFrame:
     """``source, src, dst`` for every edge leaving a frontier vertex (``source, node_id`` rows)."""
-    keyed = (frontier.join(index.hubs, frontier["node_id"] == index.hubs["src"], "left")
-             .select("source", "node_id",
-                     F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt")))
-    return (keyed.join(index.edges, (keyed["node_id"] == index.edges["src"]) & (keyed["salt"] == index.edges["salt"]))
-            .select("source", "src", "dst"))
+    return leaving(frontier, index).select("source", F.col("node_id").alias("src"), "dst")
 
 
 def _pair_table(spark: SparkSession, pairs: DataFrame | Iterable[tuple[int, int]]) -> DataFrame:
