@@ -24,8 +24,10 @@ FOLLOW = 0.85
 TOLERANCE = 1e-4
 
 
-def character_importance(edges: DataFrame, index: EdgeIndex | None = None, tolerance: float = TOLERANCE) -> DataFrame:
-    """``node_id, score`` for every vertex of ``edges`` (``src, dst``; repeats are separate edges).
+def character_importance(edges: DataFrame, nodes: DataFrame | None = None, index: EdgeIndex | None = None,
+                         tolerance: float = TOLERANCE) -> DataFrame:
+    """``node_id, score`` for every vertex of ``edges`` (``src, dst``; repeats are separate edges) and
+    of ``nodes`` (``node_id``), where vertices without edges can be named.
 
     Each score is exact up to about twice the relative ``tolerance``. Each step shuffles one partial sum for
     each vertex and task, and stores one row for each vertex; a vertex with very many edges is spread
@@ -33,7 +35,9 @@ def character_importance(edges: DataFrame, index: EdgeIndex | None = None, toler
     """
     used = index or edge_index(edges)
     out_degrees = edges.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("out"))
-    vertices = out_degrees.unionByName(edges.select(F.col("dst").alias("node_id"), F.lit(0).cast("long").alias("out")))
+    named = edges.select(F.col("dst").alias("node_id"))
+    named = named if nodes is None else named.union(nodes.select("node_id"))
+    vertices = out_degrees.unionByName(named.withColumn("out", F.lit(0).cast("long")))
     state = sinks.materialize(vertices.groupBy("node_id").agg(F.max("out").alias("out")).select(
         "node_id", "out", *[F.lit(1.0).alias(c) for c in ("total", "term", "before")]), "importance")
     step, rest = 0, 0.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.operators import summaries
+from starling.operators import opinions, summaries
 from starling.sources import tables
 
 
@@ -56,3 +56,8 @@ def character_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def character_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.degree_histogram(tables.adjacency(spark, tables_dir))
+
+
+def rating_against_mean_so_far(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating beside the movie's mean until then."""
+    return opinions.rating_against_mean_so_far(tables.ratings(spark, tables_dir))

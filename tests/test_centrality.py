@@ -37,11 +37,13 @@ CASES = {
 def test_scores_solve_their_equations(spark, name):
     edges = CASES[name]
     frame = spark.createDataFrame(edges, "src long, dst long")
-    got = dict(rows(centrality.character_importance(frame, graph.edge_index(frame, edges_per_task=20))))
+    got = dict(rows(centrality.character_importance(frame, index=graph.edge_index(frame, edges_per_task=20))))
     expected = solved(edges)
     assert got.keys() == expected.keys() and sum(got.values()) == pytest.approx(1)
     assert all(got[v] == pytest.approx(expected[v], rel=5e-4) for v in got)
 
 
 def test_no_edges(spark):
-    assert centrality.character_importance(graph.to_edges(adjacency_df(spark, "1"))).count() == 0
+    lists = adjacency_df(spark, "1 / 2")
+    assert centrality.character_importance(graph.to_edges(lists)).count() == 0
+    assert sorted(rows(centrality.character_importance(graph.to_edges(lists), lists))) == [(1, 0.5), (2, 0.5)]
