@@ -34,11 +34,13 @@ from pyspark.sql import functions as F
 from starling.operators.cleaning import character_names
 from starling.operators.summaries import node_degrees
 from starling.session import checkpoint_dir
-from starling.sources import sinks
+from starling.sources import files, sinks
 
 DEFAULT_EDGES_PER_TASK = 50_000
 #: Rows that one bucket, and so one file and one task, of a search's tables should hold.
 ROWS_PER_BUCKET = 5_000_000
+#: Up to so many vertices are looked up by value, which Spark's Parquet reader turns into skipped rows.
+FEW_VERTICES = 10
 
 
 def to_edges(adjacency: DataFrame) -> DataFrame:
@@ -93,51 +95,76 @@ class EdgeIndex:
 
 
 def edge_index(edges: DataFrame, edges_per_task: int = DEFAULT_EDGES_PER_TASK,
-               buckets: int | None = None) -> EdgeIndex:
+               buckets: int | None = None, folder: str | None = None) -> EdgeIndex:
     """Store the edge table bucketed by ``(src, salt)`` for repeated frontier expansion.
 
     A vertex with more than ``edges_per_task`` out-edges has them dealt into
     ``ceil(out_degree / edges_per_task)`` salts by a hash of the destination, so expanding a hub
     is shared by several tasks instead of landing in one. The table is written once, bucketed on
-    ``(src, salt)`` under the checkpoint folder: every level then shuffles only the
-    frontier to the edges' buckets, never the edges themselves.
+    ``(src, salt)`` in ``folder``, a new one (by default under the checkpoint folder): every level then
+    shuffles only the frontier to the edges' buckets, never the edges themselves. Buckets are sorted by
+    ``src``, so that looking up few vertices skips most of each file.
     """
     spark = edges.sparkSession
-    folder = checkpoint_dir(spark).rstrip("/")
+    name = f"starling_edges_{uuid.uuid4().hex}"
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/{name}"
     hubs = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
             .filter(F.col("_out") > edges_per_task)
             .select("src", F.ceil(F.col("_out") / F.lit(edges_per_task)).cast("int").alias("buckets")))
     # Stored first, so the join below sees its real size and is broadcast only when that is small.
-    hubs = sinks.materialize(hubs, "hubs")
+    hubs = sinks.write_table(hubs, f"{folder}/hubs")
     salted = (edges.join(hubs, "src", "left")
               .select("src",
                       F.pmod(F.xxhash64("dst"), F.coalesce(F.col("buckets"), F.lit(1))).cast("int").alias("salt"),
                       "dst"))
     edge_count = edges.count()
     n = buckets or bucket_count(spark, edge_count)
-    name = f"starling_edges_{uuid.uuid4().hex}"
     # Hash-partitioning on the bucket columns first gives each write task exactly one bucket, so
     # the table has one file per bucket instead of one per task and bucket.
-    (salted.repartition(n, "src", "salt").write.bucketBy(n, "src", "salt")
-     .option("path", f"{folder}/{name}").saveAsTable(name))
+    (salted.repartition(n, "src", "salt").write.bucketBy(n, "src", "salt").sortBy("src")
+     .option("path", f"{folder}/edges").saveAsTable(name))
     return EdgeIndex(spark.table(name), hubs, name, edge_count)
 
 
-def leaving(rows: DataFrame, index: EdgeIndex) -> DataFrame:
+def shared_index(spark: SparkSession, root: str, edges: Callable[[], DataFrame]) -> EdgeIndex:
+    """The edge index kept under ``root``, built from ``edges`` by whoever needs it first.
+
+    Later searches, those of other sessions included, use the stored tables. An index counts once its
+    ``info`` is complete, so one that was interrupted, or built twice at the same time, does no harm.
+    """
+    for name in files.list_children(spark, root):
+        folder = f"{root}/{name}"
+        if files.exists(spark, f"{folder}/info/_SUCCESS"):
+            info = spark.read.parquet(f"{folder}/info").first()
+            if not spark.catalog.tableExists(info.name):
+                spark.sql(f"CREATE TABLE {info.name} (src BIGINT, salt INT, dst BIGINT) USING parquet CLUSTERED BY (src, salt) "
+                          f"SORTED BY (src) INTO {info.buckets} BUCKETS LOCATION '{folder}/edges'")
+            return EdgeIndex(spark.table(info.name), spark.read.parquet(f"{folder}/hubs"), info.name, info.edge_count)
+    source, folder = edges(), f"{root}/{uuid.uuid4().hex}"
+    buckets = bucket_count(spark, source.count())
+    index = edge_index(source, buckets=buckets, folder=folder)
+    sinks.write_table(spark.createDataFrame([(index.name, index.edge_count, buckets)],
+                                            "name string, edge_count long, buckets int"), f"{folder}/info")
+    return index
+
+
+def leaving(rows: DataFrame, index: EdgeIndex, vertices: list[int] | None = None) -> DataFrame:
     """Each of ``rows`` (with a ``node_id``) once for every edge that leaves its vertex, with the edge's ``dst``.
 
-    Rows of a vertex whose edges are spread over several buckets go to each of them.
+    Rows of a vertex whose edges are spread over several buckets go to each of them. When the rows are
+    of a few known ``vertices``, only their edges are read.
     """
+    edges = index.edges if vertices is None else index.edges.filter(F.col("src").isin(vertices))
     buckets = F.coalesce(F.col("buckets"), F.lit(1))
     keyed = (rows.join(index.hubs, rows["node_id"] == index.hubs["src"], "left")
              .select(*[rows[c] for c in rows.columns], F.explode(F.sequence(F.lit(0), buckets - 1)).alias("salt")))
-    return (keyed.join(index.edges, (keyed["node_id"] == index.edges["src"]) & (keyed["salt"] == index.edges["salt"]))
+    return (keyed.join(edges, (keyed["node_id"] == edges["src"]) & (keyed["salt"] == edges["salt"]))
             .select(*[keyed[c] for c in rows.columns], "dst"))
 
 
-def expand(frontier: DataFrame, index: EdgeIndex) -> DataFrame:
+def expand(frontier: DataFrame, index: EdgeIndex, vertices: list[int] | None = None) -> DataFrame:
     """``source, src, dst`` for every edge leaving a frontier vertex (``source, node_id`` rows)."""
-    return leaving(frontier, index).select("source", F.col("node_id").alias("src"), "dst")
+    return leaving(frontier, index, vertices).select("source", F.col("node_id").alias("src"), "dst")
 
 
 def _pair_table(spark: SparkSession, pairs: DataFrame | Iterable[tuple[int, int]]) -> DataFrame:
@@ -208,7 +235,8 @@ def breadth_first(index: EdgeIndex, sources: DataFrame | Iterable[int], max_dept
     if not isinstance(sources, DataFrame):
         sources = spark.createDataFrame([(int(s),) for s in sources], "source bigint")
     seeds = sinks.materialize(sources.select("source", F.col("source").alias("node_id")).distinct(), "seeds")
-    visited = _VisitedTable(spark, bucket_count(spark, index.edge_count * seeds.count()))
+    size = seeds.count()
+    visited = _VisitedTable(spark, bucket_count(spark, index.edge_count * size))
     visited.append(seeds.withColumn("wanted", F.lit(False)), 0)
     depth_count = 1
     wanted, pending, settled = None, 0, 0
@@ -223,7 +251,10 @@ def breadth_first(index: EdgeIndex, sources: DataFrame | Iterable[int], max_dept
         if wanted is not None and (settled or depth == 1):
             still_open = wanted.join(seen.filter("wanted"), ["source", "node_id"], "left_anti").select("source")
             frontier = frontier.join(still_open.distinct(), "source", "left_semi")
-        reached = expand(frontier, index).select("source", F.col("dst").alias("node_id")).distinct()
+        few = None
+        if size <= FEW_VERTICES:
+            few = [r.node_id for r in frontier.select("node_id").distinct().collect()]
+        reached = expand(frontier, index, few).select("source", F.col("dst").alias("node_id")).distinct()
         new = reached.join(seen.select("source", "node_id"), ["source", "node_id"], "left_anti")
         if wanted is None:
             new = new.withColumn("wanted", F.lit(False))
@@ -234,7 +265,8 @@ def breadth_first(index: EdgeIndex, sources: DataFrame | Iterable[int], max_dept
         observed = Observation(f"level-{depth}")
         visited.append(new.observe(observed, F.count(F.lit(1)).alias("n"), F.count_if("wanted").alias("hits")), depth)
         level = observed.get
-        if level["n"] == 0:
+        size = level["n"]
+        if not size:
             break
         depth_count += 1
         settled += level["hits"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starling.functions.formatting import fixed2, plain_number, shortest_decimal, zero_pad
 from starling.functions.positions import with_position
 from starling.operators import graph, popularity, similarity, summaries
+from starling.plans.graph import shared_edge_index
 from starling.session import new_run_dir
 from starling.sources import sinks, tables
 
@@ -135,4 +136,5 @@ def similar_movies_report(spark: SparkSession, tables_dir: str, target: int = 1,
 def separation_report(spark: SparkSession, tables_dir: str, source: int = 5306, target: int = 14,
                       max_depth: int = 10) -> DataFrame:
     edges = graph.to_edges(tables.adjacency(spark, tables_dir))
-    return publish(spark, "separation_report", graph.separation_report(edges, source, target, max_depth))
+    return publish(spark, "separation_report", graph.separation_report(edges, source, target, max_depth,
+                                                                        shared_edge_index(spark, tables_dir)))

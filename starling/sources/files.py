@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at ``path``, which changes when they do."""
+    fs, hpath = _fs_and_path(spark, path)
+    listed, found = fs.listFiles(hpath, True), []
+    while listed.hasNext():
+        status = listed.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]

@@ -20,6 +20,8 @@ read_node_names quote      id before the first quote, name up to the next one
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,11 +118,32 @@ def read_node_names(spark: SparkSession, path: str) -> DataFrame:
     return df.filter(f["usable"]).select(f["node_id"].alias("node_id"), f["name"].alias("name"))
 
 
+_DIRECTIVE = re.compile(r"%%|%([-+ 0,#(]*)(\d*)(?:\.(\d+))?([a-zA-Z])")
+
+
 def format_report(df: DataFrame, template: str, *columns: str) -> DataFrame:
-    """``line``: each row rendered with a ``format_string`` template.
+    """``line``: each row rendered with a ``format_string`` template, one directive per column in order.
 
-    Decimal columns are passed as doubles, since ``%f`` does not accept decimals.
+    A decimal under ``%f`` is rounded to the wanted places and written exactly, at any size. Other flags
+    than ``-`` are not supported for decimals.
     """
-    types = dict(df.dtypes)
-    args = [F.col(c).cast("double") if types[c].startswith("decimal") else F.col(c) for c in columns]
-    return df.select(F.format_string(template, *args).alias("line"))
+    types, left, args = dict(df.dtypes), list(columns), []
+
+    def directive(match: re.Match) -> str:
+        if match[0] == "%%":
+            return match[0]
+        column = left.pop(0)
+        if not types[column].startswith("decimal"):
+            args.append(F.col(column))
+            return match[0]
+        if match[4] == "f":
+            if match[1].strip("-"):
+                raise ValueError(f"{match[0]} is not supported for the decimal column {column}")
+            places = int(match[3] or 6)
+            args.append(F.col(column).cast(f"decimal(38,{places})").cast("string"))
+        else:
+            args.append(F.col(column).cast("string"))
+        return f"%{match[1]}{match[2]}s"
+
+    rendered = _DIRECTIVE.sub(directive, template)
+    return df.select(F.format_string(rendered, *args).alias("line"))

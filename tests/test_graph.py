@@ -147,3 +147,24 @@ def test_approx_reach_within_ten_percent(spark, data_root):
         SELECT v, count(*) FROM reach GROUP BY v""").fetchall())
     assert set(est) == set(exact)
     assert all(abs(est[v] - exact[v]) <= 0.1 * exact[v] for v in exact)
+
+
+def test_searches_share_one_index(spark, scratch):
+    """A second search, and one that no longer finds the table in its catalog, use the stored index."""
+    text = "1 2 " + " ".join(str(i) for i in range(20, 60)) + " / 2 90 / 90 14"
+    edges = graph.to_edges(adjacency_df(spark, text))
+    built = []
+
+    def source():
+        built.append(1)
+        return edges
+
+    root = f"{scratch}/indexes"
+    (spark.range(1).write.parquet(f"{root}/interrupted/edges"))
+    for turn in range(3):
+        index = graph.shared_index(spark, root, source)
+        assert rows(graph.degrees_of_separation(edges, 1, 14, 10, index)) == [(1, 14, 3, 1)]
+        assert dict(rows(graph.separation_distances(edges, 1, 10, index))) == brute_distances(text, 1, 10)[0]
+        if turn:
+            index.release()
+    assert built == [1]

@@ -72,3 +72,9 @@ def test_format_report(spark):
     df = spark.createDataFrame([(7, Decimal("10.75")), (1234, Decimal("99.99"))], "customer_id bigint, total decimal(28,2)")
     got = [r.line for r in text.format_report(df, "Customer: %03d,\tAmount: %1.2f", "customer_id", "total").collect()]
     assert got == ["Customer: 007,\tAmount: 10.75", "Customer: 1234,\tAmount: 99.99"]
+
+
+def test_format_report_prints_decimals_exactly(spark):
+    df = spark.sql("SELECT 9007199254740993.12BD AS total, 7L AS id, -0.125BD AS part, 2.5D AS mean")
+    got = text.format_report(df, "%03d|%1.2f|%-8.2f|%20.1f|%%|%.1f", "id", "total", "part", "total", "mean").first().line
+    assert got == "007|9007199254740993.12|-0.13   |  9007199254740993.1|%|2.5"
