@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.operators import popularity
+from starling.operators import genres, popularity
 from starling.sources import tables
 
 
@@ -24,3 +24,9 @@ def top_connected_characters(spark: SparkSession, tables_dir: str, k: int = 10)
     """The ``k`` named characters with the highest co-appearance degree."""
     return popularity.top_connected_characters(tables.adjacency(spark, tables_dir),
                                                tables.name_lines(spark, tables_dir), k)
+
+
+def top_rated_movies_by_genre(spark: SparkSession, tables_dir: str, k: int = 10, min_ratings: int = 50) -> DataFrame:
+    """Each genre's ``k`` movies with the highest mean rating among those with enough ratings."""
+    return genres.top_rated_movies_by_genre(tables.ratings(spark, tables_dir, "movie_id", "rating"),
+                                            tables.movie_lines(spark, tables_dir), k, min_ratings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.operators import opinions, summaries
+from starling.operators import climate, opinions, revenue, summaries
 from starling.sources import tables
 
 
@@ -61,3 +61,16 @@ def character_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFram
 def rating_against_mean_so_far(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating beside the movie's mean until then."""
     return opinions.rating_against_mean_so_far(tables.ratings(spark, tables_dir))
+
+
+def customer_revenue_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers from the largest spender down, with running totals and classes A, B and C."""
+    return revenue.customer_revenue_classes(tables.orders(spark, tables_dir))
+
+
+def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.station_daily_range(tables.readings(spark, tables_dir, "station_id", "obs_date", "element", "value"))
+
+
+def monthly_station_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.monthly_station_climate(tables.readings(spark, tables_dir, "station_id", "obs_date", "element", "value"))
