@@ -388,21 +388,23 @@ def approx_reach(edges: DataFrame, nodes: DataFrame, k: int = 2, lg_config_k: in
     """``node_id, reach_estimate``: estimated vertices within ``k`` hops of each node in ``nodes``.
 
     Neighbourhood sketches (the approximate neighbourhood function): every vertex starts with a
-    HyperLogLog sketch of itself; at each of ``k`` rounds a vertex's sketch becomes the union of
-    its own and those of its out-neighbours, so after round ``i`` it summarises every vertex within
-    ``i`` hops. Sketch unions are partial aggregates, merged in each task before the shuffle. With
+    HyperLogLog sketch of itself and its out-neighbours; in each further round its sketch becomes the
+    union of its own and those of its out-neighbours, so after round ``i`` it summarises every vertex
+    within ``i`` hops. Sketch unions are partial aggregates, merged in each task before the shuffle. With
     ``lg_config_k = 12`` the relative standard error is about 1.6%; small sets are counted exactly.
     Repeated edges and self-loops do not change reach, so edges are deduplicated first.
     """
     simple = sinks.materialize(edges.select("src", "dst").distinct(), "simple_edges")
     vertices = simple.select(F.col("src").alias("v")).union(simple.select(F.col("dst").alias("v"))).union(
         nodes.select(F.col("node_id").alias("v"))).distinct()
-    own = sinks.materialize(vertices.groupBy("v").agg(F.hll_sketch_agg("v", lg_config_k).alias("sketch")), "sketches")
-    current = own
-    for _ in range(k):
+    near = vertices.withColumn("within", F.col("v"))
+    if k:  # the first round needs no sketches: its neighbours are the edges themselves
+        near = near.unionByName(simple.select(F.col("src").alias("v"), F.col("dst").alias("within")))
+    current = sinks.materialize(near.groupBy("v").agg(F.hll_sketch_agg("within", lg_config_k).alias("sketch")), "sketches")
+    for _ in range(k - 1):
         pulled = (simple.join(current, simple["dst"] == current["v"])
                   .select(F.col("src").alias("v"), "sketch"))
-        current = sinks.materialize(own.unionByName(pulled)
+        current = sinks.materialize(current.unionByName(pulled)
                                     .groupBy("v").agg(F.hll_union_agg("sketch").alias("sketch")), "sketches")
     wanted = nodes.select(F.col("node_id").alias("v")).distinct()
     return (current.join(wanted, "v", "left_semi")

@@ -13,14 +13,15 @@ from starling.operators.cleaning import valid_ratings
 from starling.operators.summaries import customer_totals
 
 
-def approx_distinct_raters(ratings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """``movie_id, raters_estimate``: HyperLogLog++ estimate of distinct users per movie.
+def approx_distinct_raters(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``movie_id, raters_estimate``: HyperLogLog estimate of distinct users per movie.
 
-    The sketch is a partial aggregate, so a hot movie costs one sketch per task, not a set of
-    its users. ``relative_sd = 0.01`` keeps every estimate well within 5%.
+    The sketch is a partial aggregate, so a hot movie costs one sketch per task, not a set of its
+    users. It starts as a short list and grows with its movie, up to 2^``lg_config_k`` registers; with 14
+    the relative standard error is below 1%.
     """
-    return (valid_ratings(ratings).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", relative_sd).cast("bigint").alias("raters_estimate")))
+    raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_config_k)))
+    return valid_ratings(ratings).groupBy("movie_id").agg(F.round(raters).cast("bigint").alias("raters_estimate"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
