@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starling.operators import climate, forecast, opinions, revenue, summaries
+from starling.session import new_run_dir
+from starling.sources import sinks, tables
 
-from starling.operators import climate, opinions, revenue, summaries
-from starling.sources import tables
+# Daily lows are forecast from this day on, by the readings before it.
+FORECAST_FROM = date(1879, 1, 1)
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +81,20 @@ def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_station_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.monthly_station_climate(tables.readings(spark, tables_dir, "station_id", "obs_date", "element", "value"))
+
+
+def forecast_daily_low(spark: SparkSession, tables_dir: str, cutoff: date = FORECAST_FROM,
+                       out_dir: str | None = None) -> DataFrame:
+    """Learn each station's usual lows from the readings before ``cutoff`` and forecast the year from then on.
+
+    Writes ``usual_lows``, ``forecast`` and ``errors`` (on the readings of that year), and returns the forecast.
+    """
+    out = out_dir or new_run_dir(spark, "forecast_daily_low")
+    lows = forecast.daily_lows(tables.readings(spark, tables_dir, "station_id", "obs_date", "element", "value"))
+    training = lows.filter(F.col("day") < F.lit(cutoff))
+    usual = sinks.write_table(forecast.usual_lows(training), f"{out}/usual_lows")
+    expected = sinks.write_table(
+        forecast.forecast_daily_lows(usual, forecast.month_share(training, cutoff), cutoff), f"{out}/forecast")
+    later = lows.filter(F.col("day") >= F.lit(cutoff))
+    sinks.write_table(forecast.forecast_errors(expected, usual, later), f"{out}/errors")
+    return expected

@@ -1,4 +1,4 @@
-"""Folder listings through the Hadoop file system of the session, so they work on any storage."""
+"""Folders through the Hadoop file system of the session, so they work on any storage."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from starling.session import new_run_dir
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,3 +41,18 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         status = listed.next()
         found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
+class RunFolder:
+    """A folder that a run makes for itself and can remove again. No other folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, job_name: str) -> None:
+        self._spark, self._path = spark, new_run_dir(spark, job_name)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        fs, hpath = _fs_and_path(self._spark, self._path)
+        fs.delete(hpath, True)
