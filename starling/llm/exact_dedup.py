@@ -2,8 +2,9 @@
 
 The first pass enters every text's hash in a filter that keeps, for each position, whether it was
 hit once or more often. A text whose positions were all hit more often may be repeated; any other
-text is certainly unique. The second pass tests every row: only rows that may be repeated are
-shuffled and compared by their full hash, the rest pass straight through.
+text is certainly unique. Very large tables are taken in slices, so that each filter stays small. The
+texts that are repeated fill one more filter, by which the second pass tests every row: only rows that
+may be repeated are shuffled and compared by their full hash, the rest pass straight through.
 
 Texts are equal when they are identical after each run of white space (space, tab, line feed,
 vertical tab, form feed, carriage return) is replaced by one space; null counts as empty.
@@ -12,7 +13,6 @@ vertical tab, form feed, carriage return) is replaced by one space; null counts
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,26 +27,29 @@ def text_digest(text: str | Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
 
 
-def _by_slice(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """For each slice of ``rows`` (``doc_id``, ``digest``, ``tag``), as many as the filter's bound
-    calls for: the rows that are certainly unique, those that may be repeated, and the latter's
-    groups (``digest``, ``first``, ``group_size``)."""
+def _digested(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Stored ``doc_id, digest, key, tag, slice``, and the number of slices that the filter's bound calls for."""
+    slices = max(1, math.ceil(docs.count() * bloom.BITS_PER_ROW / bloom.MAX_FILTER_BITS))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"),
+                       F.monotonically_increasing_id().alias("tag"))
     key = F.conv(F.substring(F.hex("digest"), 1, 15), 16, 10).cast("long")
-    slices = max(1, math.ceil(rows.count() * bloom.BITS_PER_ROW / bloom.MAX_FILTER_BITS))
-    rows = stored(rows.withColumn("key", key).withColumn("slice", F.pmod("key", F.lit(slices)).cast("int")),
-                  "text-digests", "slice")
-    for i in range(slices):
-        part = rows.filter(F.col("slice") == i).drop("slice")
-        may_repeat = bloom.may_hold(part.select("key"), "key", repeated=True)
-        suspects = part.filter(may_repeat)
-        yield part.filter(~may_repeat), suspects, stored(
-            suspects.groupBy("digest").agg(F.min(F.struct("doc_id", "tag")).alias("first"),
-                                           F.count(F.lit(1)).alias("group_size")), "text-groups")
+    return stored(rows.withColumn("key", key).withColumn("slice", F.pmod("key", F.lit(slices)).cast("int")),
+                  "text-digests", "slice"), slices
 
 
-def _digested(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"),
-                       F.monotonically_increasing_id().alias("tag"))
+def _repeated_texts(rows: DataFrame, slices: int) -> DataFrame:
+    """``digest, key, first, group_size`` of every text that several rows have; ``first`` is the row that stays.
+
+    A slice's filter is needed only until the slice's repeated texts are stored.
+    """
+    groups = []
+    for i in range(slices):
+        part = rows.filter(F.col("slice") == i)
+        suspects = part.filter(bloom.may_hold(part.select("key"), "key", repeated=True))
+        groups.append(stored(
+            suspects.groupBy("digest").agg(F.first("key").alias("key"), F.min(F.struct("doc_id", "tag")).alias("first"),
+                                           F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"), "repeated-texts"))
+    return reduce(DataFrame.unionByName, groups)
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -57,14 +60,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     other. Of rows that repeat an id and its text, exactly one is kept. An empty table gives an
     empty result.
     """
-    out = ["doc_id", "keep_id", "group_size", "kept", "digest"]
-    parts = []
-    for unique, suspects, groups in _by_slice(_digested(docs, id_col, text_col)):
-        unique = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
-        grouped = (suspects.join(groups, "digest")
-                   .withColumns({"keep_id": F.col("first.doc_id"), "kept": F.col("tag") == F.col("first.tag")}))
-        parts += [unique.select(*out), grouped.select(*out)]
-    return reduce(DataFrame.unionByName, parts)
+    rows, slices = _digested(docs, id_col, text_col)
+    repeated = _repeated_texts(rows, slices)
+    may_repeat = bloom.may_hold(repeated.select("key"), "key")
+    alone = F.col("first").isNull()
+    unique = rows.filter(~may_repeat).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+                                             F.lit(True).alias("kept"), "digest")
+    grouped = rows.filter(may_repeat).join(repeated.drop("key"), "digest", "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), (alone | (F.col("tag") == F.col("first.tag"))).alias("kept"), "digest")
+    return unique.unionByName(grouped)
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,9 +78,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Only digests are stored. Rows outside the repeated groups are not shuffled, and of a repeated
     text each task passes on one row. Columns may have any name.
     """
-    repeated = stored(reduce(DataFrame.unionByName, [
-        groups.filter("group_size > 1").select(F.xxhash64("digest").alias("key"))
-        for _, _, groups in _by_slice(_digested(docs, id_col, text_col))]), "repeated-texts")
+    repeated = stored(_repeated_texts(*_digested(docs, id_col, text_col)).select(F.xxhash64("digest").alias("key")),
+                      "repeated-keys")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
     may_repeat = bloom.may_hold(repeated, F.xxhash64("digest"))
