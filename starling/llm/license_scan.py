@@ -4,8 +4,9 @@ Every two words of a text that are neighbours, or have one word between them, ar
 with the same hashes of the notices. A match at word ``i`` of the text and word ``j`` of a notice
 votes for the diagonal ``i - j``. Votes are added up by diagonal, neighbouring diagonals are merged
 (a word may be missing, added or changed), and a span counts when enough of the notice's words stand
-there, with those that name the license. Everything runs on built-in
-functions; the notices' table is a fixed list and is broadcast.
+there, with those that name the license. Whole license texts are looked for as well (see
+:mod:`starling.llm.license_texts`); a notice inside one is part of it and does not count by itself.
+Everything runs on built-in functions; the notices' table is a fixed list and is broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starling.llm.license_texts import TEXTS, find_license_texts
+
 #: Phrases that count wherever their words stand consecutively.
 PHRASES = {
     "cc by": "cc-by",
@@ -71,16 +74,19 @@ def notice_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[str
 
 
 def scan_notices(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_col: str = "text",
-                 phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
+                 phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
+                 licenses: DataFrame | None = None) -> DataFrame:
     """One row per document: ``row`` (the ``carry`` columns), ``n_words``, ``n_places`` (places
     where a phrase stands), ``first_word`` and ``last_word`` (the first and last of those places,
-    null without any), ``phrase_labels``, ``labels`` (those of notices too; both sorted lists) and
-    ``score``, the largest share of a phrase or notice that was found (0 for none).
+    null without any), ``phrase_labels``, ``labels`` (those of notices and license texts too; both sorted
+    lists) and ``score``, the largest share of a phrase, notice or license text that was found (0 for none).
 
     Null texts count as empty. Rows that repeat an id and its text get equal results. Phrases and
-    notices have 2 to 63 words.
+    notices have 2 to 63 words; ``licenses`` (``label``, ``text``; ``TEXTS`` by default) may be of any length.
     """
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
+    if licenses is None:
+        licenses = docs.sparkSession.createDataFrame([(k, v) for k, v in TEXTS.items()], "label string, text string")
     parsed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                          words(F.col(text_col)).alias("words"))
     pairs = parsed.select("id", "text_hash", F.inline(_pairs("words"))).withColumnRenamed("at", "word")
@@ -96,7 +102,14 @@ def scan_notices(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text
              .groupBy(*place, "span").agg(F.min("diagonal").alias("start"), F.expr("bit_or(seen)").alias("seen"))
              .withColumn("share", F.bit_count("seen") / F.col("size"))
              .filter((F.col("share") >= MIN_SHARE) & (F.col("seen").bitwiseAND(F.col("names")) == F.col("names"))))
+    whole_texts = find_license_texts(parsed, licenses.select("label", words(F.col("text")).alias("words")))
+    told = ["id", "text_hash", "exact", "label", "start", "share"]
+    together = spans.select(*told, F.lit(None).cast("int").alias("end")).unionByName(
+        whole_texts.withColumn("exact", F.lit(False)).select(*told, "end"))
+    so_far = Window.partitionBy("id", "text_hash").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
     exact = F.col("exact")
+    spans = (together.withColumn("covered", F.coalesce(F.max("end").over(so_far) > F.col("start"), F.lit(False)))
+             .filter(exact | F.col("end").isNotNull() | ~F.col("covered")))
     found = spans.groupBy("id", "text_hash").agg(
         F.count_if(exact).alias("n_places"), F.min(F.when(exact, F.col("start"))).alias("first_word"),
         F.max(F.when(exact, F.col("start"))).alias("last_word"),
