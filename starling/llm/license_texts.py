@@ -21,6 +21,9 @@ DRIFT = 64
 #: Share of a license's runs that a span holds, at least.
 MIN_SHARE = 0.7
 
+#: Runs of all license texts together that are sent to every task, at most (about 20 MB); more are joined by a shuffle.
+MAX_SENT = 200_000
+
 #: Texts that are looked for by default: label and text.
 TEXTS = {
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -58,6 +61,8 @@ def find_license_texts(parsed: DataFrame, licenses: DataFrame) -> DataFrame:
     """
     licenses = licenses.withColumns({"size": F.size("words") - (RUN - 1), "license": F.xxhash64("label", "words")})
     pattern = licenses.select("license", "label", "size", F.inline(_runs("words"))).withColumnRenamed("at", "place")
+    if (licenses.agg(F.sum(F.greatest("size", F.lit(0)))).first()[0] or 0) <= MAX_SENT:
+        pattern = F.broadcast(pattern)
     place = ["id", "text_hash", "license", "label", "size"]
     votes = (parsed.select("id", "text_hash", F.inline(_runs("words"))).join(pattern, "run")
              .select(*place, "place", (F.col("at") - F.col("place")).alias("diagonal")))
