@@ -30,6 +30,18 @@ def _positions(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([(mixed + np.uint64(i) * step) & np.uint64(bits - 1) for i in range(PROBES)])
 
 
+def _enter(hit: np.ndarray, again: np.ndarray, positions: np.ndarray) -> None:
+    """Set the bits of distinct ascending ``positions`` in ``hit``, and in ``again`` those set before."""
+    if not len(positions):
+        return
+    cells = positions >> np.uint64(3)
+    first = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1])))
+    masks = np.bitwise_or.reduceat(np.uint8(128) >> (positions & np.uint64(7)).astype(np.uint8), first)
+    cells = cells[first]
+    again[cells] |= hit[cells] & masks
+    hit[cells] |= masks
+
+
 def hit_positions(keys: DataFrame, bits: int, repeated: bool = False) -> np.ndarray:
     """Packed bits of the positions that the rows of ``keys`` (one long column) hit, or with
     ``repeated`` of those that they hit more than once.
@@ -38,17 +50,17 @@ def hit_positions(keys: DataFrame, bits: int, repeated: bool = False) -> np.ndar
     they meet, and only the merged ``bits / 8`` bytes come to the driver.
     """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = np.zeros(bits, dtype=np.uint8)
+        once, often = np.zeros(bits // 8, dtype=np.uint8), np.zeros(bits // 8, dtype=np.uint8)
         for batch in batches:
             for row in _positions(batch.column(0).to_numpy(zero_copy_only=False), bits):
                 positions, counts = np.unique(row, return_counts=True)
-                hits[positions] = np.minimum(2, hits[positions] + np.minimum(counts, 2))
-        for segment, begin in enumerate(range(0, bits, SEGMENT_BITS)):
-            part = hits[begin:begin + SEGMENT_BITS]
-            if part.any():
+                _enter(once, often, positions)
+                _enter(often, often, positions[counts > 1])
+        for segment, begin in enumerate(range(0, len(once), SEGMENT_BITS // 8)):
+            part = slice(begin, begin + SEGMENT_BITS // 8)
+            if once[part].any():
                 yield pa.RecordBatch.from_pydict({
-                    "segment": [segment], "once": [np.packbits(part > 0).tobytes()],
-                    "often": [np.packbits(part > 1).tobytes()]})
+                    "segment": [segment], "once": [once[part].tobytes()], "often": [often[part].tobytes()]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
