@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.functions.spreading import spread
 from starling.operators.recommender import usable_ratings
 
 
@@ -14,25 +15,23 @@ def rating_against_mean_so_far(ratings: DataFrame) -> DataFrame:
     ``n_before`` and ``mean_before`` (null for none) are over the movie's ratings with an earlier time;
     those of the same moment do not count for each other.
 
-    Ratings are summed per moment, then running sums are taken within each day of a movie and over
-    its days. So a movie with very many ratings is shared by as many tasks as it has days, and the
-    window over a whole movie sees one row a day.
+    Running sums are taken within each day of a movie and over its days. So a movie with very many
+    ratings is shared by as many tasks as it has days, and the window over a whole movie sees one row
+    a day. The number of tasks follows the number of ratings.
     """
-    rows = usable_ratings(ratings.select("user_id", "movie_id", "rated_at", "rating"))
-    day = F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000))
-    moments = rows.groupBy("movie_id", "rated_at").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars")).withColumn("day", day)
-    days = moments.groupBy("movie_id", "day").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
-
-    def before(column: str, keys: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-    days = days.select("movie_id", "day", *[before(c, ["movie_id"], "day").alias(f"{c}_days") for c in ("n", "stars")])
-    moments = moments.select("movie_id", "day", "rated_at",
-                             *[before(c, ["movie_id", "day"], "rated_at").alias(f"{c}_today") for c in ("n", "stars")])
-    so_far = moments.join(days, ["movie_id", "day"]).select(
-        "movie_id", "rated_at", (F.col("n_days") + F.col("n_today")).alias("n_before"),
-        (F.col("stars_days") + F.col("stars_today")).alias("stars"))
-    return rows.join(so_far, ["movie_id", "rated_at"]).select(
-        "user_id", "movie_id", "rated_at", "rating", "n_before",
-        F.when(F.col("n_before") > 0, F.col("stars") / F.col("n_before")).alias("mean_before"))
+    size = ratings.count()
+    at = F.unix_micros("rated_at")
+    rows = spread(usable_ratings(ratings.select("user_id", "movie_id", "rated_at", "rating"))
+                  .withColumns({"at": at, "day": F.floor(at / F.lit(86_400_000_000))}), size, "movie_id", "day")
+    days = spread(rows.groupBy("movie_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars")),
+                  size, "movie_id")
+    earlier_days = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_today = Window.partitionBy("movie_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    days = days.select("movie_id", "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_days")
+                                            for c in ("n", "stars")])
+    today = rows.withColumns({"n_today": F.count(F.lit(1)).over(earlier_today),
+                              "stars_today": F.coalesce(F.sum("rating").over(earlier_today), F.lit(0))})
+    n_before = F.col("n_days") + F.col("n_today")
+    return today.join(days, ["movie_id", "day"]).select(
+        "user_id", "movie_id", "rated_at", "rating", n_before.alias("n_before"),
+        F.when(n_before > 0, (F.col("stars_days") + F.col("stars_today")) / n_before).alias("mean_before"))
