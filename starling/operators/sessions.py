@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.functions.spreading import spread
 from starling.operators.cleaning import valid_ratings
 
 #: A pause of this length or more ends a session.
@@ -25,7 +26,8 @@ def _micros(gap: timedelta) -> int:
 def spans(ratings: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """``user_id, first_at, last_at, n``: valid ratings with a time, one row per user and stretch of time."""
     stretch = F.floor(F.unix_micros("rated_at") / F.lit(_micros(gap)))
-    return (valid_ratings(ratings).filter("rated_at IS NOT NULL").groupBy("user_id", stretch.alias("stretch"))
+    rows = valid_ratings(ratings).filter("rated_at IS NOT NULL").select("user_id", "rated_at", stretch.alias("stretch"))
+    return (spread(rows, ratings.count(), "user_id", "stretch").groupBy("user_id", "stretch")
             .agg(F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"), F.count(F.lit(1)).alias("n"))
             .drop("stretch"))
 
