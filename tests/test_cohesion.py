@@ -53,6 +53,20 @@ def test_clustering_and_cores(spark, name):
     assert dict(rows(cohesion.character_core_numbers(frame, lonely))) == {99: 0, **cores(near)}
 
 
+def test_only_vertices_whose_value_fell_tell_their_neighbours(spark, monkeypatch):
+    told = []
+
+    def leaving(rows, index):
+        told.append(rows.count())
+        return graph.leaving(rows, index)
+
+    monkeypatch.setattr(cohesion, "leaving", leaving)
+    # The values of a chain fall from its ends inwards, two in each round.
+    chain = spark.createDataFrame([(i, i + 1) for i in range(11)], "src long, dst long")
+    assert dict(rows(cohesion.character_core_numbers(chain))) == dict.fromkeys(range(12), 1)
+    assert len(told) > 4 and told[0] == 12 and max(told[1:]) <= 2
+
+
 def test_no_links(spark):
     frame = spark.createDataFrame([(1, 1)], "src long, dst long")
     assert rows(cohesion.character_clustering(frame)) == [(1, 0, 0, 0.0)]
