@@ -41,6 +41,8 @@ DEFAULT_EDGES_PER_TASK = 50_000
 ROWS_PER_BUCKET = 5_000_000
 #: Up to so many vertices are looked up by value, which Spark's Parquet reader turns into skipped rows.
 FEW_VERTICES = 10
+#: Vertices whose neighbourhood sketches every task gets (about 1 MB), so that they need not travel along edges.
+SHARED_SKETCHES = 256
 
 
 def to_edges(adjacency: DataFrame) -> DataFrame:
@@ -384,13 +386,44 @@ def separation_report(edges: DataFrame, source: int = 5306, target: int = 14, ma
     return _searched(edges, index, lambda used: breadth_first(used, wanted, max_depth, wanted), lines)
 
 
+def _followed_most(simple: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``dst, hub, sketch``: the vertices, numbered from 1, whose sketches would be sent along edges at the greatest cost."""
+    cost = (simple.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).join(sketches, F.col("dst") == F.col("v"))
+            .select("dst", (F.col("n") * F.length("sketch")).alias("cost")))
+    ids = [r.dst for r in cost.orderBy(F.desc("cost"), "dst").limit(SHARED_SKETCHES).collect()]
+    numbers = simple.sparkSession.createDataFrame([(v, i) for i, v in enumerate(ids, 1)], "dst long, hub int")
+    return sketches.join(F.broadcast(numbers), F.col("v") == F.col("dst")).select("dst", "hub", "sketch")
+
+
+def _one_hop_further(simple: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``v, sketch``: every vertex's sketch merged with those of its out-neighbours.
+
+    Edges into the vertices that are followed most carry only a number to the vertex they leave, and every
+    task has those vertices' sketches.
+    """
+    shared = sorted(_followed_most(simple, sketches).collect(), key=lambda r: r.hub)
+    if not shared:
+        return sketches
+    numbers = F.broadcast(simple.sparkSession.createDataFrame([(r.dst, r.hub) for r in shared], "dst long, hub int"))
+    no_hub, no_sketch = F.lit(None).cast("int").alias("hub"), F.lit(None).cast("binary").alias("sketch")
+    followed = simple.join(numbers, "dst").select(F.col("src").alias("v"), no_sketch, "hub")
+    others = (simple.join(numbers, "dst", "left_anti").join(sketches, F.col("dst") == F.col("v"))
+              .select(F.col("src").alias("v"), "sketch", no_hub))
+    near = (sketches.select("v", "sketch", no_hub).unionByName(followed).unionByName(others)
+            .groupBy("v").agg(F.hll_union_agg("sketch").alias("sketch"), F.collect_list("hub").alias("hubs")))
+    known = F.array(*[F.lit(bytes(r.sketch)) for r in shared])
+    return near.select("v", F.aggregate("hubs", F.col("sketch"), lambda sketch, hub: F.hll_union(
+        sketch, F.element_at(known, hub))).alias("sketch"))
+
+
 def approx_reach(edges: DataFrame, nodes: DataFrame, k: int = 2, lg_config_k: int = 12) -> DataFrame:
     """``node_id, reach_estimate``: estimated vertices within ``k`` hops of each node in ``nodes``.
 
     Neighbourhood sketches (the approximate neighbourhood function): every vertex starts with a
     HyperLogLog sketch of itself and its out-neighbours; in each further round its sketch becomes the
     union of its own and those of its out-neighbours, so after round ``i`` it summarises every vertex
-    within ``i`` hops. Sketch unions are partial aggregates, merged in each task before the shuffle. With
+    within ``i`` hops. Sketch unions are partial aggregates, merged in each task before the shuffle; the
+    sketches of the most followed vertices, which are the largest, are not shuffled at all. With
     ``lg_config_k = 12`` the relative standard error is about 1.6%; small sets are counted exactly.
     Repeated edges and self-loops do not change reach, so edges are deduplicated first.
     """
@@ -401,11 +434,10 @@ def approx_reach(edges: DataFrame, nodes: DataFrame, k: int = 2, lg_config_k: in
     if k:  # the first round needs no sketches: its neighbours are the edges themselves
         near = near.unionByName(simple.select(F.col("src").alias("v"), F.col("dst").alias("within")))
     current = sinks.materialize(near.groupBy("v").agg(F.hll_sketch_agg("within", lg_config_k).alias("sketch")), "sketches")
-    for _ in range(k - 1):
-        pulled = (simple.join(current, simple["dst"] == current["v"])
-                  .select(F.col("src").alias("v"), "sketch"))
-        current = sinks.materialize(current.unionByName(pulled)
-                                    .groupBy("v").agg(F.hll_union_agg("sketch").alias("sketch")), "sketches")
+    for further in range(1, k):
+        current = _one_hop_further(simple, current)
+        if further < k - 1:
+            current = sinks.materialize(current, "sketches")
     wanted = nodes.select(F.col("node_id").alias("v")).distinct()
     return (current.join(wanted, "v", "left_semi")
             .select(F.col("v").alias("node_id"),

@@ -149,6 +149,17 @@ def test_approx_reach_within_ten_percent(spark, data_root):
     assert all(abs(est[v] - exact[v]) <= 0.1 * exact[v] for v in exact)
 
 
+@pytest.mark.parametrize("shared", [1, 3, 256])
+def test_reach_however_many_sketches_are_shared(spark, monkeypatch, shared):
+    """The most followed vertices' sketches don't travel along edges; the estimates stay the same."""
+    monkeypatch.setattr(graph, "SHARED_SKETCHES", shared)
+    text = "1 2 3 3 4 / 2 " + " ".join(str(i) for i in range(20, 60)) + " / 3 2 5 / 4 2 4 / 5 1 / 60 2 3 / 20 60 61 / 7"
+    lists = adjacency_df(spark, text)
+    for k in range(4):
+        got = dict(rows(graph.approx_reach(graph.to_edges(lists), lists.select("node_id"), k)))
+        assert got == {v: len(brute_distances(text, v, k)[0]) for v in (1, 2, 3, 4, 5, 60, 20, 7)}
+
+
 def test_searches_share_one_index(spark, scratch):
     """A second search, and one that no longer finds the table in its catalog, use the stored index."""
     text = "1 2 " + " ".join(str(i) for i in range(20, 60)) + " / 2 90 / 90 14"
