@@ -19,6 +19,8 @@ from starling.sources import sinks
 #: A level ends when two half steps raise the modularity by less than this.
 LEAST_GAIN = 1e-3
 MOST_STEPS = 20
+#: Tables of more vertices are never broadcast: each step would send them through the driver again, about 26 bytes a vertex.
+MOST_BROADCAST = 400_000
 
 
 @dataclass
@@ -37,19 +39,23 @@ def appearance_links(edges: DataFrame) -> DataFrame:
     return both.groupBy("link.a", "link.b").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _moved(links: DataFrame, state: DataFrame, twice_all: int, step: int, seen: Observation) -> DataFrame:
+def _moved(links: DataFrame, state: DataFrame, twice_all: int, step: int, seen: Observation,
+           large: bool = False) -> DataFrame:
     """``state`` (``node, community, strength``) after half of its vertices moved where they gain most.
 
     ``seen`` gets ``inside``, the weight of links within communities, and ``squares``, the sum of each
-    vertex's strength times its community's, both before the move.
+    vertex's strength times its community's, both before the move. With ``large`` no table is broadcast.
     """
+    def looked_up(table: DataFrame) -> DataFrame:
+        return table.hint("merge") if large else table
+
     totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
-    near = (links.join(state.select(F.col("node").alias("b"), "community"), "b")
+    near = (links.join(looked_up(state.select(F.col("node").alias("b"), "community")), "b")
             .select(F.col("a").alias("node"), "community", "w")
             .unionByName(state.select("node", "community", F.lit(0).cast("long").alias("w")))
             .groupBy("node", "community").agg(F.sum("w").alias("w")))
     own = state.select("node", F.col("community").alias("own"), "strength")
-    choice = near.join(totals, "community").join(own, "node")
+    choice = near.join(looked_up(totals), "community").join(looked_up(own), "node")
     stays = F.col("community") == F.col("own")
     others = F.col("total") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("w") - F.col("strength") * others.cast("double") / twice_all
@@ -66,9 +72,10 @@ def _moved(links: DataFrame, state: DataFrame, twice_all: int, step: int, seen:
 def _level(links: DataFrame, state: DataFrame, twice_all: int, loops: int) -> tuple[DataFrame, float]:
     """The best division that moving single vertices finds, and its modularity."""
     best, highest, earlier = state, float("-inf"), float("-inf")
+    large = state.count() > MOST_BROADCAST
     for step in range(MOST_STEPS):
         seen = Observation(f"communities-{step}")
-        after = sinks.materialize(_moved(links, state, twice_all, step, seen), "communities")
+        after = sinks.materialize(_moved(links, state, twice_all, step, seen, large), "communities")
         found = seen.get
         modularity = (found["inside"] + loops) / twice_all - found["squares"] / twice_all**2
         if modularity > highest:

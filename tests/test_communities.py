@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 
 from starling.operators import communities
 from tests.helpers import rows
@@ -39,3 +40,11 @@ def test_few_links(spark):
     alone = communities.character_communities(frame.filter("src = dst"))
     assert rows(alone.members) == [(3, 3)] and alone.modularity == 0
     assert communities.character_communities(frame.limit(0)).members.count() == 0
+
+
+def test_large_tables_do_not_pass_through_the_driver(spark):
+    """A search takes many steps, and each would send them again."""
+    links = communities.appearance_links(spark.createDataFrame([(1, 2), (2, 3), (4, 5)], "src long, dst long"))
+    state = links.groupBy("a").agg({"w": "sum"}).toDF("node", "strength").selectExpr("node", "node AS community", "strength")
+    moved = communities._moved(links, state, 6, 0, Observation("moves"), large=True)
+    assert moved.count() == 5 and "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
